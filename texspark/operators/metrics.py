@@ -113,10 +113,11 @@ def exact_percentile(df: DataFrame, group_cols: list[str], value_col: str, q: fl
     h = F.lit(q) * (F.col("_n") - 1)
     bounds = counts.select(*group_cols, h.alias("_h"),
                            (F.floor(h) + 1).alias("_lo"), (F.ceil(h) + 1).alias("_hi"))
-    cond = [ranked[g].eqNullSafe(bounds[g]) for g in group_cols]
+    bounds = bounds.select(*[F.col(g).alias(f"_b_{g}") for g in group_cols], "_h", "_lo", "_hi")
+    cond = [F.col(g).eqNullSafe(F.col(f"_b_{g}")) for g in group_cols]
     picked = (ranked.join(bounds, cond, "inner")
               .where((F.col("_rank") == F.col("_lo")) | (F.col("_rank") == F.col("_hi")))
-              .select(*[ranked[g] for g in group_cols], "_v", "_rank", "_lo", "_hi", "_h"))
+              .select(*group_cols, "_v", "_rank", "_lo", "_hi", "_h"))
     agg = picked.groupBy(*group_cols).agg(
         F.max(F.when(F.col("_rank") == F.col("_lo"), F.col("_v"))).alias("_xlo"),
         F.max(F.when(F.col("_rank") == F.col("_hi"), F.col("_v"))).alias("_xhi"),
@@ -138,8 +139,9 @@ def scoring_summary(lines: DataFrame, group_cols: list[str] | None = None) -> Da
         F.avg("latency_ms").alias("mean_latency_ms"))
     if group_cols:
         p95 = exact_percentile(lines, group_cols, "latency_ms", 0.95, "p95_latency_ms")
-        cond = [base[g].eqNullSafe(p95[g]) for g in group_cols]
-        out = base.join(p95, cond, "left").select(*[base[g] for g in group_cols], "samples", "_correct",
+        p95 = p95.select(*[F.col(g).alias(f"_p_{g}") for g in group_cols], "p95_latency_ms")
+        cond = [F.col(g).eqNullSafe(F.col(f"_p_{g}")) for g in group_cols]
+        out = base.join(p95, cond, "left").select(*group_cols, "samples", "_correct",
                                                    "mean_latency_ms", "p95_latency_ms")
     else:
         keyed = lines.withColumn("_all", F.lit(1))

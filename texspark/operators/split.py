@@ -9,7 +9,7 @@ is partitioned.  Identical rows share a hash and are interchangeable.
 
 from __future__ import annotations
 
-import math
+from fractions import Fraction
 
 from pyspark.sql import DataFrame, functions as F
 
@@ -45,7 +45,8 @@ def train_quotas(counts: dict, test_fraction: float = 0.2) -> dict:
     small = [c for c, m in counts.items() if m < 2]
     if small:
         raise ValueError(f"classes {sorted(small)} have fewer than 2 rows")
-    n_test = math.ceil(test_fraction * n)
+    frac = Fraction(str(test_fraction))
+    n_test = -((-n * frac.numerator) // frac.denominator)
     n_train = n - n_test
     if n_train < k or n_test < k:
         raise ValueError(f"a split of {n} rows into {n_train}/{n_test} cannot hold all {k} classes")

@@ -194,3 +194,51 @@ def ingest_bronze_images(spark, tables_dir):
     base = scratch_dir(spark, "bronze")
     return bronze.ingest_bronze(image_files(spark, tables_dir), COLLECTIONS_ROOT,
                                 f"{base}/bronze", f"{base}/status")
+
+
+# ------------------------------------------------------------ reference SQL (DuckDB)
+# Independent statements of what the listing jobs return, over tables
+# registered under their own names; tests compare the jobs with them.
+
+_CLASS_PATH = r"^file:/data/mri/([^/]+)/(yes|no)/([^/]+)$"
+
+SCAN_IMAGE_FOLDERS_SQL = f"""
+SELECT path,
+       regexp_extract(path, '{_CLASS_PATH}', 1) AS collection,
+       regexp_extract(path, '{_CLASS_PATH}', 2) AS label_dir,
+       regexp_extract(path, '{_CLASS_PATH}', 3) AS name
+FROM image_files
+WHERE regexp_matches(path, '{_CLASS_PATH}')
+"""
+
+_CLASS_FILES_SQL = f"""
+SELECT path, collection, label_dir, name,
+       lower(regexp_extract(name, '\\.([^.]*)$', 1)) AS extension,
+       regexp_extract(name, '^(.*)\\.[^.]*$', 1) AS image_id,
+       CASE label_dir WHEN 'yes' THEN 1 ELSE 0 END AS label
+FROM ({SCAN_IMAGE_FOLDERS_SQL}) f
+WHERE strpos(name, '.') > 0
+  AND lower(regexp_extract(name, '\\.([^.]*)$', 1)) IN ('jpg', 'jpeg', 'png', 'bmp', 'tif', 'tiff')
+"""
+
+FILTER_IMAGE_FILES_SQL = f"SELECT path, extension FROM ({_CLASS_FILES_SQL}) c"
+
+DERIVE_ID_AND_LABEL_SQL = f"SELECT path, image_id, CAST(label AS INTEGER) AS label FROM ({_CLASS_FILES_SQL}) c"
+
+DUPLICATE_IMAGE_IDS_SQL = f"""
+SELECT image_id, count(*) AS files, CAST(count(DISTINCT label) AS INTEGER) AS labels,
+       count(DISTINCT collection) AS collections
+FROM ({_CLASS_FILES_SQL}) c
+GROUP BY image_id
+HAVING count(*) >= 2
+"""
+
+ENCODE_REQUESTS_SQL = f"""
+SELECT s.path, s.collection,
+       row_number() OVER (PARTITION BY s.collection
+                          ORDER BY CASE WHEN s.label_dir = 'yes' THEN 0 ELSE 1 END, s.path) AS seq,
+       CASE WHEN s.label_dir = 'yes' THEN 'tumor' ELSE 'no_tumor' END AS true_label,
+       base64(f.content) AS image_base64,
+       '{{"image_base64":"' || base64(f.content) || '"}}' AS body
+FROM ({SCAN_IMAGE_FOLDERS_SQL}) s JOIN image_files f ON f.path = s.path
+"""

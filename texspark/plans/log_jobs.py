@@ -95,3 +95,111 @@ def backfill_feature_set(spark, tables_dir, now: dt.datetime | None = None):
     return run_backfill(read_table(spark, tables_dir, "store_snapshots"),
                         read_table(spark, tables_dir, "backfill_runs"), now,
                         f"{base}/features", f"{base}/status")
+
+
+# ------------------------------------------------------------ reference SQL (DuckDB)
+# Independent statements of what the log and store jobs return, over tables
+# registered under their own names; tests compare the jobs with them.
+
+_LOG_LINES_SQL = """
+SELECT log_id, logged_ts, deployment, true_label, coalesce(prediction, 'unknown') AS prediction, latency_ms
+FROM scoring_log
+WHERE true_label IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY log_id) = 1
+"""
+
+ACCURACY_SQL = f"""
+SELECT count(*) AS rows, CAST(coalesce(sum(CASE WHEN prediction = true_label THEN 1 ELSE 0 END), 0) AS BIGINT) AS correct,
+       CASE WHEN count(*) = 0 THEN 0.0 ELSE sum(CASE WHEN prediction = true_label THEN 1 ELSE 0 END) / count(*) END
+         AS accuracy
+FROM ({_LOG_LINES_SQL}) l
+"""
+
+CONFUSION_MATRIX_SQL = f"""
+WITH l AS ({_LOG_LINES_SQL}),
+classes AS (SELECT true_label AS c FROM l UNION SELECT prediction FROM l)
+SELECT t.c AS true_label, p.c AS predicted,
+       CAST((SELECT count(*) FROM l WHERE l.true_label = t.c AND l.prediction = p.c) AS BIGINT) AS rows
+FROM classes t, classes p
+"""
+
+CLASSIFICATION_REPORT_SQL = f"""
+WITH l AS ({_LOG_LINES_SQL}),
+classes AS (SELECT true_label AS c FROM l UNION SELECT prediction FROM l),
+per AS (
+  SELECT c AS class,
+         (SELECT count(*) FROM l WHERE true_label = c AND prediction = c) AS tp,
+         (SELECT count(*) FROM l WHERE prediction = c) AS npred,
+         (SELECT count(*) FROM l WHERE true_label = c) AS support
+  FROM classes),
+pr AS (
+  SELECT class, support, tp,
+         CASE WHEN npred = 0 THEN 0.0 ELSE tp / npred END AS precision,
+         CASE WHEN support = 0 THEN 0.0 ELSE tp / support END AS recall
+  FROM per),
+f AS (
+  SELECT *, CASE WHEN precision + recall = 0 THEN 0.0 ELSE 2 * precision * recall / (precision + recall) END AS f1
+  FROM pr),
+tot AS (SELECT sum(support) AS n, sum(tp) AS tp FROM f)
+SELECT class, precision, recall, f1, CAST(support AS BIGINT) AS support FROM f
+UNION ALL
+SELECT 'accuracy', NULL, NULL, CASE WHEN n = 0 THEN 0.0 ELSE tp / n END, CAST(n AS BIGINT) FROM tot
+UNION ALL
+SELECT 'macro avg', avg(precision), avg(recall), avg(f1), CAST((SELECT n FROM tot) AS BIGINT) FROM f
+UNION ALL
+SELECT 'weighted avg', sum(precision * support) / sum(support), sum(recall * support) / sum(support),
+       sum(f1 * support) / sum(support), CAST(sum(support) AS BIGINT) FROM f
+"""
+
+SCORING_SUMMARY_SQL = f"""
+SELECT count(*) AS samples,
+       CASE WHEN count(*) = 0 THEN 0.0 ELSE sum(CASE WHEN prediction = true_label THEN 1 ELSE 0 END) / count(*) END
+         AS accuracy,
+       avg(latency_ms) AS mean_latency_ms,
+       quantile_cont(latency_ms, 0.95) AS p95_latency_ms
+FROM ({_LOG_LINES_SQL}) l
+"""
+
+DAILY_SCORING_SUMMARY_SQL = f"""
+SELECT deployment, CAST(timezone('UTC', logged_ts) AS DATE) AS day, count(*) AS samples,
+       sum(CASE WHEN prediction = true_label THEN 1 ELSE 0 END) / count(*) AS accuracy,
+       avg(latency_ms) AS mean_latency_ms,
+       quantile_cont(latency_ms, 0.95) AS p95_latency_ms
+FROM ({_LOG_LINES_SQL}) l
+GROUP BY deployment, CAST(timezone('UTC', logged_ts) AS DATE)
+"""
+
+NORMALIZE_LABELS_SQL = """
+SELECT DISTINCT label,
+       CASE WHEN label IN ('1', 'tumor', 'yes', 'True') THEN 'tumor'
+            WHEN label IN ('0', 'no_tumor', 'no', 'False') THEN 'no_tumor'
+            ELSE label END AS normalized
+FROM image_labels
+WHERE label IS NOT NULL
+"""
+
+LATEST_IMAGE_LABELS_SQL = """
+WITH e AS (
+  SELECT DISTINCT image_id, labelled_ts, label, annotator,
+         CASE WHEN lower(trim(label)) IN ('yes', '1', 'tumor', 'true') THEN 1
+              WHEN lower(trim(label)) IN ('no', '0', 'no_tumor', 'false') THEN 0 END AS value
+  FROM image_labels),
+u AS (SELECT * FROM e WHERE value IS NOT NULL),
+last AS (SELECT image_id, max(labelled_ts) AS ts FROM u GROUP BY image_id),
+at_last AS (
+  SELECT u.image_id, min(value) AS lo, max(value) AS hi
+  FROM u JOIN last ON u.image_id = last.image_id AND u.labelled_ts = last.ts GROUP BY u.image_id)
+SELECT u.image_id, last.ts AS labelled_ts,
+       CAST(CASE WHEN at_last.lo = at_last.hi THEN at_last.lo END AS INTEGER) AS label_value,
+       count(*) AS events, min(value) <> max(value) AS relabelled
+FROM u JOIN last USING (image_id) JOIN at_last USING (image_id)
+GROUP BY u.image_id, last.ts, at_last.lo, at_last.hi
+"""
+
+BACKFILL_STATUS_CURRENT_SQL = """
+SELECT feature_set, version, window_start,
+       arg_max(window_end, updated_ts) AS window_end, arg_max(status, updated_ts) AS status,
+       max(updated_ts) AS updated_ts, count(*) AS updates
+FROM backfill_runs
+GROUP BY feature_set, version, window_start
+"""

@@ -83,7 +83,7 @@ def run_summary(spark, tables_dir):
     n_features = len(split.feature_columns(table))
     row = table.agg(F.count(F.lit(1)).alias("rows"), F.count_distinct("image_id").alias("images"),
                     F.sum((F.col("label") == 1).cast("long")).alias("positives"))
-    test = F.ceil(F.col("rows") * F.lit(0.2)).cast("long")
+    test = F.expr("(rows + 4) div 5")  # ceil(0.2 * rows) in integers
     out = row.select("rows", "images", F.lit(n_features).alias("num_features"),
                      F.coalesce("positives", F.lit(0)).alias("positives"),
                      (F.col("rows") - test).alias("num_train"), test.alias("num_test"))
@@ -245,3 +245,47 @@ def predict_with_probability(spark, tables_dir, model_dir: str | None = None, cf
         _train, test = _split_of(spark, tables_dir)
     model, meta = artifacts.load_model_bundle(spark, model_dir)
     return forest.predict(model, test, meta["selected_features"], ["image_id", "label"])
+
+
+# ------------------------------------------------------------ reference SQL (DuckDB)
+# Independent statements of the split and fold sizes and the table figures;
+# tests compare the jobs with them.
+
+_CLASS_QUOTAS_SQL = """
+WITH c AS (SELECT label, count(*) AS n_c FROM texture_features GROUP BY label),
+t AS (SELECT sum(n_c) AS n, sum(n_c) - (sum(n_c) + 4) // 5 AS n_train FROM c),
+q AS (SELECT c.label, c.n_c, (c.n_c * t.n_train) // t.n AS base, (c.n_c * t.n_train) % t.n AS rem, t.n_train
+      FROM c, t),
+r AS (SELECT *, row_number() OVER (ORDER BY rem DESC, label) AS rk, n_train - sum(base) OVER () AS leftover FROM q)
+SELECT label, n_c, CAST(base + CASE WHEN rk <= leftover THEN 1 ELSE 0 END AS BIGINT) AS n_train_c FROM r
+"""
+
+SPLIT_TRAIN_TEST_SQL = f"""
+WITH f AS ({_CLASS_QUOTAS_SQL})
+SELECT label, 'train' AS side, n_train_c AS rows FROM f
+UNION ALL
+SELECT label, 'test' AS side, CAST(n_c - n_train_c AS BIGINT) AS rows FROM f
+"""
+
+CV_FOLD_ASSIGNMENT_SQL = f"""
+WITH f AS ({_CLASS_QUOTAS_SQL}),
+o AS (SELECT label, n_train_c, sum(n_train_c) OVER (ORDER BY label) - n_train_c AS first_pos FROM f),
+p AS (SELECT label, unnest(range(first_pos, first_pos + n_train_c)) AS pos FROM o)
+SELECT label, CAST(pos % 3 AS INTEGER) AS fold, count(*) AS rows FROM p GROUP BY label, pos % 3
+"""
+
+RUN_SUMMARY_SQL = """
+SELECT count(*) AS rows, count(DISTINCT image_id) AS images,
+       CAST((SELECT count(*) FROM information_schema.columns
+             WHERE table_name = 'texture_features' AND column_name NOT IN ('image_id', 'label')) AS INTEGER)
+         AS num_features,
+       CAST(coalesce(sum(CASE WHEN label = 1 THEN 1 ELSE 0 END), 0) AS BIGINT) AS positives,
+       count(*) - (count(*) + 4) // 5 AS num_train, (count(*) + 4) // 5 AS num_test
+FROM texture_features
+"""
+
+FEATURE_COLUMNS_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY ordinal_position) AS INTEGER) AS position, column_name AS name
+FROM information_schema.columns
+WHERE table_name = 'texture_features' AND column_name NOT IN ('image_id', 'label')
+"""
