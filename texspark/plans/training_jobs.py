@@ -269,8 +269,8 @@ SELECT label, 'test' AS side, CAST(n_c - n_train_c AS BIGINT) AS rows FROM f
 
 CV_FOLD_ASSIGNMENT_SQL = f"""
 WITH f AS ({_CLASS_QUOTAS_SQL}),
-o AS (SELECT label, n_train_c, sum(n_train_c) OVER (ORDER BY label) - n_train_c AS first_pos FROM f),
-p AS (SELECT label, unnest(range(first_pos, first_pos + n_train_c)) AS pos FROM o)
+o AS (SELECT label, n_train_c, CAST(sum(n_train_c) OVER (ORDER BY label) - n_train_c AS BIGINT) AS first_pos FROM f),
+p AS (SELECT label, unnest(range(first_pos, CAST(first_pos + n_train_c AS BIGINT))) AS pos FROM o)
 SELECT label, CAST(pos % 3 AS INTEGER) AS fold, count(*) AS rows FROM p GROUP BY label, pos % 3
 """
 
