@@ -75,6 +75,20 @@ def _parse_ddl(ddl: str) -> pa.Schema:
     return _spark_to_arrow(fields)
 
 
+def spread_images(df: DataFrame) -> DataFrame:
+    """Spread images over at least as many tasks as the cluster has cores.
+
+    Pixel work costs far more per byte than reading, so a small table that
+    scans into a few partitions would leave cores idle; it is dealt out
+    round-robin.  A large scan already has enough splits and is left as is,
+    so no shuffle is added at scale.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def _with_carry(row, row_fn, carry):
     for out, size in row_fn(row):
         for c in carry:
@@ -89,7 +103,7 @@ def map_frames(frames: DataFrame, row_fn, ddl: str, carry: tuple[str, ...] = ())
     first, so keys travel with the image instead of being joined back.
     """
     ship_package(frames.sparkSession)
-    src = frames.where(is_decodable()).select(*carry, *[c for c in FRAME_COLUMNS if c not in carry])
+    src = spread_images(frames.where(is_decodable()).select(*carry, *[c for c in FRAME_COLUMNS if c not in carry]))
     carry_ddl = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in src.schema.fields if f.name in carry)
     full_ddl = f"{carry_ddl}, {ddl}" if carry_ddl else ddl
     schema = _parse_ddl(full_ddl)
