@@ -9,12 +9,16 @@ holds feature lists, scores and small metric documents.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import time
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from texspark import __version__
+
 from texspark.operators import forest, metrics, selection, split
-from texspark.session import read_table, scratch_dir
+from texspark.session import checkpoint_root, read_table, scratch_dir
 from texspark.sources import artifacts
 
 FEATURE_SET_VERSION = "1"
@@ -113,12 +117,26 @@ def cross_validate_accuracy(spark, tables_dir, features: list[str] | None = None
 
 
 def ga_selection(spark, tables_dir, cfg: selection.GAConfig | None = None):
+    """Per-generation best masks of the search over the training part.
+
+    The history is written under the shared checkpoint folder, named by the
+    training part's content fingerprint and the settings, and reused.
+    """
     train, _test = _split_of(spark, tables_dir)
+    key = hashlib.sha1("|".join([table_fingerprint(train), repr(cfg or selection.GAConfig()),
+                                 __version__]).encode()).hexdigest()[:20]
+    path = f"{checkpoint_root(spark)}/texspark-ga/{key}"
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException:
+        pass
     result = selection.ga_selection(train, split.feature_columns(train), cfg)
-    return spark.createDataFrame(
+    spark.createDataFrame(
         [(h["generation"], h["features"], h["num_features"], h["best_fitness"], h["evaluations"])
          for h in result.history],
-        "generation int, features array<string>, num_features int, best_fitness double, evaluations bigint")
+        "generation int, features array<string>, num_features int, best_fitness double, evaluations bigint",
+    ).coalesce(1).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
 
 
 def baseline_selection(spark, tables_dir):
@@ -144,10 +162,9 @@ def write_selection(spark: SparkSession, result: dict, out_dir: str) -> None:
 
 
 def select_features(spark, tables_dir, cfg: selection.GAConfig | None = None):
-    train, _test = _split_of(spark, tables_dir)
-    result = selection.select_features(train, cfg=cfg)
-    write_selection(spark, result, scratch_dir(spark, "gold-metrics"))
-    return _selection_rows(spark, result)
+    """Baseline and GA lists of the gold run (whose selection documents are written with it)."""
+    _out, res = trained_gold(spark, tables_dir, cfg)
+    return _selection_rows(spark, res["selection"])
 
 
 def _selection_rows(spark, result: dict) -> DataFrame:
@@ -203,21 +220,34 @@ def gold_run(table: DataFrame, out_dir: str, cfg: selection.GAConfig | None = No
     return {"num_train_rows": train.count(), "num_test_rows": test.count(), "selection": selected, "final": final}
 
 
-_GOLD_RUNS: dict[tuple, tuple[str, dict]] = {}
+def table_fingerprint(df: DataFrame) -> str:
+    """Content identity of a table: schema, row count and an order-free sum of row hashes."""
+    row = df.agg(F.count(F.lit(1)).alias("n"),
+                 F.sum(F.xxhash64(*df.columns).cast("decimal(38,0)")).alias("h")).first()
+    schema = hashlib.sha1(df.schema.json().encode()).hexdigest()[:16]
+    return f"{schema}-{row['n']}-{row['h']}"
 
 
 def trained_gold(spark: SparkSession, tables_dir: str, cfg: selection.GAConfig | None = None) -> tuple[str, dict]:
-    """The gold run of a table folder: its output folder and figures.
+    """The gold run of a silver table: its output folder and figures.
 
-    A run's outputs are written tables and a saved model, so jobs of the
-    same session that need the trained model reuse them instead of
-    repeating the search.
+    A run's outputs (split tables, selection, metrics, model bundle) are
+    written under the shared checkpoint folder in a folder named by the
+    table's content fingerprint, the search settings and the library
+    version, with a summary document written last.  Jobs that need the
+    trained model reuse a finished run instead of repeating the search.
     """
-    key = (spark.sparkContext.applicationId, tables_dir.rstrip("/"), repr(cfg or selection.GAConfig()))
-    if key not in _GOLD_RUNS:
-        out = scratch_dir(spark, "gold")
-        _GOLD_RUNS[key] = (out, gold_run(silver(spark, tables_dir), out, cfg))
-    return _GOLD_RUNS[key]
+    table = silver(spark, tables_dir)
+    key = hashlib.sha1("|".join([table_fingerprint(table), repr(cfg or selection.GAConfig()),
+                                 __version__]).encode()).hexdigest()[:20]
+    out = f"{checkpoint_root(spark)}/texspark-gold/{key}"
+    try:
+        return out, artifacts.read_json_doc(spark, f"{out}/summary")
+    except AnalysisException:
+        pass
+    res = gold_run(table, out, cfg)
+    artifacts.write_json_doc(spark, res, f"{out}/summary")
+    return out, res
 
 
 def train_evaluate_model(spark, tables_dir, cfg: selection.GAConfig | None = None):

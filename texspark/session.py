@@ -40,20 +40,24 @@ def ship_package(spark: SparkSession) -> None:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    When it is unset and the session runs in local mode, a private folder
-    is created and set, so single-machine runs and tests work unchanged.
-    A cluster session must name a shared folder itself.
+    The configured folder is used as given (and set as the context's
+    checkpoint folder if none is set yet).  When nothing is configured and
+    the session runs in local mode, a private folder is created and set, so
+    single-machine runs and tests work unchanged; a cluster session must
+    name a shared folder itself.
     """
     sc = spark.sparkContext
-    root = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
-    if root:
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    if configured:
         if not sc.getCheckpointDir():
-            sc.setCheckpointDir(root)
-        return root.rstrip("/")
+            sc.setCheckpointDir(configured)
+        return configured.rstrip("/")
+    existing = sc.getCheckpointDir()
+    if existing:
+        return existing.rstrip("/")
     if not sc.master.startswith("local"):
         raise ValueError("set spark.checkpoint.dir to a folder shared by all executors")
-    root = tempfile.mkdtemp(prefix="texspark-ckpt-")
-    sc.setCheckpointDir(root)
+    sc.setCheckpointDir(tempfile.mkdtemp(prefix="texspark-ckpt-"))
     return sc.getCheckpointDir().rstrip("/")
 
 
