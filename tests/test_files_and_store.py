@@ -37,6 +37,7 @@ def listing(spark):
         (f"{ROOT}/c1/yes/sub/d.png", png), (f"{ROOT}/c1/YES/e.png", png), (f"{ROOT}/c1/no/a.png", png),
         (f"{ROOT}/c2/yes/a.JPG", png), (f"{ROOT}/c2/no/empty.png", b""), (f"{ROOT}/c2/no/broken.png", png[:20]),
         (f"{ROOT}/c2/no/x.png.bak", png), (f"{ROOT}/c2/no/noext", png), (f"{ROOT}/c2/root.png", png),
+        (f"{ROOT}/c2/no/scan-{'-' * 150}ü.png", png),
     ]
     return spark.createDataFrame([(p, ts, len(c), bytearray(c)) for p, c in rows],
                                  "path string, modification_time timestamp, length bigint, content binary")
@@ -53,7 +54,7 @@ def test_ids_and_extensions(listing):
 
 
 def test_scan_fails_without_images(spark, listing):
-    assert files.scan_image_folders(listing, ROOT).count() == 9
+    assert files.scan_image_folders(listing, ROOT).count() == 10
     with pytest.raises(ValueError):
         files.scan_image_folders(listing.where(F.col("path").endswith(".txt")), ROOT)
 
@@ -61,24 +62,26 @@ def test_scan_fails_without_images(spark, listing):
 def test_decode_and_quarantine(spark, listing):
     cf = files.class_files(listing, ROOT)
     rep = {r["path"].rsplit("/", 2)[-2] + "/" + r["path"].rsplit("/", 1)[-1]: r
-           for r in decode.decode_report(decode.decode_files(cf)).collect()}
+           for r in decode.decode_report(cf, decode.decode_files(cf)).collect()}
     assert rep["yes/b.v2.png"]["decodable"] and rep["yes/b.v2.png"]["height"] == 2
     assert rep["yes/b.v2.png"]["pixel_sum"] == 150 and rep["yes/b.v2.png"]["n_channels"] == 1
     assert not rep["no/empty.png"]["decodable"] and rep["no/empty.png"]["pixel_sum"] is None
     assert not rep["no/broken.png"]["decodable"]
+    long_name = [k for k in rep if k.startswith("no/scan-")]
+    assert len(long_name) == 1 and rep[long_name[0]]["pixel_sum"] == 150
 
 
 def test_bronze_second_run_adds_nothing(spark, listing):
     base = tempfile.mkdtemp(prefix="bronze-test-")
     first = bronze.ingest_bronze(listing, ROOT, f"{base}/bronze", f"{base}/status")
     got = {r["rel_path"]: r["candidates"] for r in first.collect()}
-    assert got["yes/a.JPG"] == 2 and got["no/a.png"] == 1 and len(got) == 5
+    assert got["yes/a.JPG"] == 2 and got["no/a.png"] == 1 and len(got) == 6
     again = bronze.ingest_bronze(listing, ROOT, f"{base}/bronze", f"{base}/status")
     assert again.count() == 0
-    assert spark.read.parquet(f"{base}/bronze").count() == 5
+    assert spark.read.parquet(f"{base}/bronze").count() == 6
     status = spark.read.parquet(f"{base}/status")
-    assert status.where("status = 'uploaded'").count() == 5
-    assert status.count() == 2 * 6
+    assert status.where("status = 'uploaded'").count() == 6
+    assert status.count() == 2 * 7
 
 
 def test_backfill_rerun_adds_nothing(spark, sf001):

@@ -150,7 +150,8 @@ def decoded_class_files(spark, tables_dir) -> DataFrame:
 
 
 def decode_images(spark, tables_dir):
-    return decode.decode_report(decoded_class_files(spark, tables_dir))
+    cf = filesrc.class_files(image_files(spark, tables_dir), COLLECTIONS_ROOT)
+    return decode.decode_report(cf, decode.decode_files(cf))
 
 
 def corrupt_image_quarantine(spark, tables_dir):
@@ -163,8 +164,9 @@ def corrupt_image_quarantine(spark, tables_dir):
 
 
 def quarantine(class_files: DataFrame, decoded: DataFrame) -> DataFrame:
-    bad = decoded.where(~F.col("decodable")).select("path")
-    return (class_files.select("path", "length").join(bad, "path", "left_semi")
+    """Class files without a decodable frame (empty files are never staged, so they are absent too)."""
+    good = decoded.where(F.col("decodable")).select("path")
+    return (class_files.select("path", "length").join(good, "path", "left_anti")
             .select("path", "length",
                     F.when(F.col("length") == 0, "empty").otherwise("undecodable").alias("reason")))
 
