@@ -111,3 +111,23 @@ def test_conform_report_on_changed_schema(spark, sf001):
     assert rep["missing_columns"] == ["raw_mean"]
     assert rep["extra_columns"] == ["created_ts", "extra_col"]
     assert rep["cast_failures"] == snaps.count()
+
+
+def test_retrieve_features_point_in_time(spark):
+    import datetime as _dt
+
+    def t(hour):
+        return _dt.datetime(2026, 3, 1, hour, tzinfo=_dt.timezone.utc)
+
+    snaps = spark.createDataFrame(
+        [("a", t(1), 1.0), ("a", t(5), 5.0), ("a", t(9), 9.0), ("b", t(3), 3.0), ("c", t(8), 8.0)],
+        "image_id string, event_ts timestamp, f double")
+    labels = spark.createDataFrame(
+        [("a", t(0), 1), ("a", t(5), 0), ("a", t(7), 1), ("b", t(10), 1), ("c", t(2), 0), ("d", t(4), 1)],
+        "image_id string, labelled_ts timestamp, label_value int")
+    got = {(r["image_id"], r["labelled_ts"].hour): r["f"] for r in store.retrieve_features(labels, snaps).collect()}
+    brute = {}
+    for lid, lts, _v in labels.collect():
+        prior = [(ets, f) for sid, ets, f in snaps.collect() if sid == lid and ets <= lts]
+        brute[(lid, lts.hour)] = max(prior)[1] if prior else None
+    assert got == brute

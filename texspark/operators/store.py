@@ -10,7 +10,7 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 
 from texspark.functions.labels import annotation_value
 from texspark.operators.features import store_columns
@@ -152,3 +152,33 @@ def latest_labels(labels: DataFrame) -> DataFrame:
         "image_id", F.col("_hi.labelled_ts").alias("labelled_ts"),
         F.when(F.col("_hi.value") == -F.col("_lo.neg"), F.col("_hi.value")).cast("int").alias("label_value"),
         "events", (F.col("_vmin") != F.col("_vmax")).alias("relabelled"))
+
+
+def retrieve_features(labels: DataFrame, snapshots: DataFrame, key: str = "image_id",
+                      label_ts: str = "labelled_ts", feature_ts: str = "event_ts",
+                      features: list[str] | None = None) -> DataFrame:
+    """Attach to every label event the latest feature row at or before its time (a point-in-time join).
+
+    Labels and feature rows are unioned into one time line per key and the
+    last feature row seen is carried forward with ``last(..., ignorenulls)``
+    over a window, so no row is paired with every other row of its key.  A
+    feature row at the same instant as a label counts as before it.  Label
+    events without an earlier feature row keep null features.
+    """
+    features = features or [c for c in snapshots.columns if c not in (key, feature_ts, "created_ts")]
+    feat_struct = F.struct(F.col(feature_ts).alias("_fts"), *[F.col(c) for c in features])
+    lab_cols = [c for c in labels.columns if c != key]
+    side_feats = snapshots.select(
+        F.col(key), F.col(feature_ts).alias("_ts"), F.lit(0).alias("_kind"), feat_struct.alias("_f"),
+        *[F.lit(None).cast(labels.schema[c].dataType).alias(c) for c in lab_cols])
+    side_labels = labels.select(
+        F.col(key), F.col(label_ts).alias("_ts"), F.lit(1).alias("_kind"),
+        F.lit(None).cast(snapshots.select(feat_struct.alias("_f")).schema["_f"].dataType).alias("_f"),
+        *[F.col(c) for c in lab_cols])
+    timeline = side_feats.unionByName(side_labels)
+    w = (Window.partitionBy(key).orderBy("_ts", "_kind")
+         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    carried = timeline.withColumn("_last", F.last("_f", ignorenulls=True).over(w))
+    return (carried.where(F.col("_kind") == 1)
+            .select(F.col(key), *[F.col(c) for c in lab_cols],
+                    F.col("_last._fts").alias(feature_ts), *[F.col(f"_last.{c}").alias(c) for c in features]))

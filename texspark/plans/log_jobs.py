@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from texspark.functions.labels import normalize_label
+from texspark.functions.labels import annotation_value, normalize_label
 from texspark.operators import metrics, store
 from texspark.session import read_table, scratch_dir
 from texspark.sources.bronze import _path_exists
@@ -203,3 +203,13 @@ SELECT feature_set, version, window_start,
 FROM backfill_runs
 GROUP BY feature_set, version, window_start
 """
+
+
+def retrieve_features(spark, tables_dir):
+    """Usable label events with the store features current at their time (point in time)."""
+    events = (read_table(spark, tables_dir, "image_labels").dropDuplicates()
+              .withColumn("label_value", annotation_value(F.col("label")))
+              .where(F.col("label_value").isNotNull())
+              .select("image_id", "labelled_ts", F.col("label_value").cast("int").alias("label_value")))
+    snaps = read_table(spark, tables_dir, "store_snapshots").dropDuplicates()
+    return store.retrieve_features(events, snaps)
