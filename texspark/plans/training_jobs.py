@@ -15,10 +15,8 @@ import time
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from texspark import __version__
-
 from texspark.operators import forest, metrics, selection, split
-from texspark.session import checkpoint_root, read_table, scratch_dir
+from texspark.session import checkpoint_root, code_fingerprint, read_table, scratch_dir
 from texspark.sources import artifacts
 
 FEATURE_SET_VERSION = "1"
@@ -124,7 +122,7 @@ def ga_selection(spark, tables_dir, cfg: selection.GAConfig | None = None):
     """
     train, _test = _split_of(spark, tables_dir)
     key = hashlib.sha1("|".join([table_fingerprint(train), repr(cfg or selection.GAConfig()),
-                                 __version__]).encode()).hexdigest()[:20]
+                                 code_fingerprint()]).encode()).hexdigest()[:20]
     path = f"{checkpoint_root(spark)}/texspark-ga/{key}"
     try:
         return spark.read.parquet(path)
@@ -239,7 +237,7 @@ def trained_gold(spark: SparkSession, tables_dir: str, cfg: selection.GAConfig |
     """
     table = silver(spark, tables_dir)
     key = hashlib.sha1("|".join([table_fingerprint(table), repr(cfg or selection.GAConfig()),
-                                 __version__]).encode()).hexdigest()[:20]
+                                 code_fingerprint()]).encode()).hexdigest()[:20]
     out = f"{checkpoint_root(spark)}/texspark-gold/{key}"
     try:
         return out, artifacts.read_json_doc(spark, f"{out}/summary")

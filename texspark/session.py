@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 import uuid
@@ -69,3 +70,19 @@ def scratch_dir(spark: SparkSession, purpose: str) -> str:
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read one Parquet table ``<tables_dir>/<name>.parquet``."""
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
+
+
+_CODE_FINGERPRINT: list[str] = []
+
+
+def code_fingerprint() -> str:
+    """Hash of this package's source, so reused results never outlive the code that made them."""
+    if not _CODE_FINGERPRINT:
+        digest = hashlib.sha1()
+        for folder, _dirs, files in sorted(os.walk(_PACKAGE_DIR)):
+            for name in sorted(files):
+                if name.endswith((".py", ".sql")):
+                    with open(os.path.join(folder, name), "rb") as fh:
+                        digest.update(name.encode() + fh.read())
+        _CODE_FINGERPRINT.append(digest.hexdigest()[:16])
+    return _CODE_FINGERPRINT[0]
