@@ -21,10 +21,14 @@ def utc_day(ts: Column) -> Column:
 
 
 def log_lines(log: DataFrame, need_truth: bool = True) -> DataFrame:
-    """Scoring-log lines counted once per ``log_id``; a missing prediction becomes ``unknown``."""
-    lines = log.dropDuplicates(["log_id"])
+    """Scoring-log lines counted once per ``log_id``; a missing prediction becomes ``unknown``.
+
+    Lines sharing a ``log_id`` are copies, so the truth filter runs before
+    de-duplication and reaches the scan; only kept lines are shuffled.
+    """
     if need_truth:
-        lines = lines.where(F.col("true_label").isNotNull())
+        log = log.where(F.col("true_label").isNotNull())
+    lines = log.dropDuplicates(["log_id"])
     return lines.withColumn("prediction", F.coalesce(F.col("prediction"), F.lit(UNKNOWN)))
 
 
