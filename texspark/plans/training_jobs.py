@@ -179,6 +179,8 @@ def train_and_evaluate(train: DataFrame, test: DataFrame, features: list[str], m
     spark = train.sparkSession
     t0 = time.perf_counter()
     model = forest.fit_forest(train, features, trees)
+    if model is None:
+        raise ValueError("no training row has all selected features; nothing to train on")
     train_time = time.perf_counter() - t0
     trained_at = dt.datetime.now(dt.timezone.utc)
     artifacts.save_model_bundle(spark, model, model_dir, features, feature_set_version, "silver", trained_at)
