@@ -53,3 +53,43 @@ def test_ga_is_seeded_and_never_worsens(spark):
     assert "signal" in a.best_features and a.best_fitness == pytest.approx(1.0)
     kept = selection.variance_threshold(df, feats)
     assert kept == ["signal", "noise"]
+
+
+def test_bronze_stream_restart_stores_each_path_once(spark, sf001):
+    from texspark.plans.image_jobs import COLLECTIONS_ROOT
+    from texspark.sources import bronze
+
+    files = spark.read.parquet(os.path.join(sf001, "image_files.parquet"))
+    base = tempfile.mkdtemp(prefix="bronze-stream-test-")
+    src = f"{base}/source"
+    first, second = files.randomSplit([0.5, 0.5], seed=3)
+    first.coalesce(2).write.mode("overwrite").parquet(f"{src}/a")
+    args = (COLLECTIONS_ROOT, f"{base}/bronze", f"{base}/status", f"{base}/ckpt")
+    jobs.ingest_bronze_stream(jobs.parquet_stream(spark, src + "/*", files.schema, max_files_per_trigger=1),
+                              *args).awaitTermination()
+    # Later arrivals, with old files sent again under a new file name.
+    second.unionByName(first.limit(5)).coalesce(2).write.mode("overwrite").parquet(f"{src}/b")
+    jobs.ingest_bronze_stream(jobs.parquet_stream(spark, src + "/*", files.schema, max_files_per_trigger=1),
+                              *args).awaitTermination()
+    stored = spark.read.parquet(f"{base}/bronze")
+    assert stored.count() == stored.select("rel_path").distinct().count()
+    want = bronze.bronze_candidates(files, COLLECTIONS_ROOT).select("rel_path", "label_dir", "candidates")
+    got = bronze.stored_with_candidates(spark, f"{base}/bronze", f"{base}/status")
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+
+
+def test_extract_stream_resent_file_lands_once(spark, sf001):
+    from texspark.plans.image_jobs import COLLECTIONS_ROOT, silver_from_files
+
+    files = spark.read.parquet(os.path.join(sf001, "image_files.parquet"))
+    base = tempfile.mkdtemp(prefix="extract-stream-test-")
+    src = f"{base}/source"
+    first, second = files.randomSplit([0.5, 0.5], seed=9)
+    first.coalesce(1).write.mode("overwrite").parquet(f"{src}/a")
+    second.unionByName(first.limit(4)).coalesce(1).write.mode("overwrite").parquet(f"{src}/b")
+    stream = jobs.parquet_stream(spark, src + "/*", files.schema, max_files_per_trigger=1)
+    jobs.extract_features_stream(stream, COLLECTIONS_ROOT, f"{base}/silver", f"{base}/ckpt").awaitTermination()
+    got = spark.read.parquet(f"{base}/silver").drop("batch_id")
+    want = silver_from_files(files, COLLECTIONS_ROOT)
+    assert got.count() == want.count()
+    assert sorted(r[0] for r in got.select("image_id").collect()) == sorted(r[0] for r in want.select("image_id").collect())

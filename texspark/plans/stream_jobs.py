@@ -11,6 +11,7 @@ from pyspark.sql import SparkSession
 from texspark.plans.image_jobs import COLLECTIONS_ROOT
 from texspark.plans.scoring_jobs import model_bundle
 from texspark.session import scratch_dir
+from texspark.sources.bronze import stored_with_candidates
 from texspark.streaming import jobs
 
 
@@ -25,7 +26,7 @@ def stream_ingest_bronze(spark, tables_dir):
     q = jobs.ingest_bronze_stream(_source(spark, tables_dir, "image_files"), COLLECTIONS_ROOT,
                                   f"{base}/bronze", f"{base}/status", f"{base}/checkpoint")
     q.awaitTermination()
-    return spark.read.parquet(f"{base}/bronze").select("rel_path", "label_dir", "candidates")
+    return stored_with_candidates(spark, f"{base}/bronze", f"{base}/status")
 
 
 def stream_extract_features(spark, tables_dir):

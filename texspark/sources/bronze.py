@@ -69,3 +69,17 @@ def ingest_bronze(files: DataFrame, root: str, bronze_path: str, status_path: st
                           F.current_timestamp().alias("status_ts")))
         status.write.mode("append").parquet(status_path)
     return spark.read.parquet(staged_dir).select("rel_path", "label_dir", "candidates")
+
+
+def stored_with_candidates(spark: SparkSession, bronze_path: str, status_path: str) -> DataFrame:
+    """Stored destinations with candidates counted over every file ever seen for them.
+
+    Bronze keeps the first stored copy; the per-file status table records
+    each arriving file, so distinct source paths per destination give the
+    candidate count across all runs or micro-batches.
+    """
+    counts = (spark.read.parquet(status_path).groupBy("rel_path")
+              .agg(F.count_distinct("path").alias("candidates")))
+    return (spark.read.parquet(bronze_path).select("rel_path", "label_dir")
+            .join(counts, "rel_path", "left")
+            .select("rel_path", "label_dir", F.coalesce("candidates", F.lit(0)).cast("long").alias("candidates")))

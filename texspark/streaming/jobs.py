@@ -52,16 +52,26 @@ def ingest_bronze_stream(files: DataFrame, root: str, bronze_path: str, status_p
 # ------------------------------------------------------------ extraction
 
 def extract_features_stream(files: DataFrame, root: str, silver_path: str, checkpoint: str,
-                            available_now: bool = True) -> StreamingQuery:
+                            available_now: bool = True, seen_path: str | None = None) -> StreamingQuery:
     """Silver rows of each micro-batch's class image files, written to ``batch_id=<n>``.
 
-    A retried batch replaces its own folder, so every file lands once.
+    Paths already extracted by earlier batches are skipped (a file sent
+    again lands once); each batch records its paths under its own batch id,
+    and a retried batch replaces both its rows and its record.
     """
     from texspark.plans.image_jobs import silver_from_files
 
+    seen_path = seen_path or silver_path.rstrip("/") + "_paths"
+
     def handle(batch: DataFrame, batch_id: int) -> None:
-        out = silver_from_files(batch, root)
+        spark = batch.sparkSession
+        fresh = batch.dropDuplicates(["path"])
+        if _path_exists(spark, seen_path):
+            seen = spark.read.parquet(seen_path).where(F.col("batch_id") != batch_id).select("path")
+            fresh = fresh.join(seen, "path", "left_anti")
+        out = silver_from_files(fresh, root)
         out.write.mode("overwrite").parquet(f"{silver_path}/batch_id={batch_id}")
+        fresh.select("path").write.mode("overwrite").parquet(f"{seen_path}/batch_id={batch_id}")
 
     return _run(files, handle, checkpoint, available_now)
 
