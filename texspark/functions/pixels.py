@@ -219,27 +219,29 @@ def local_entropy(levels: np.ndarray) -> np.ndarray:
     """Shannon entropy (bits) of the levels in the radius-3 disk of each pixel.
 
     Taps outside the image are left out, so border pixels see fewer values.
-    The 29 shifted copies are sorted per pixel and equal runs counted.
+    The 29 shifted copies of each pixel are sorted (contiguously, one short
+    row per pixel) and equal runs counted.
     """
     h, w = levels.shape
-    sentinel = 1 << 20
-    padded = np.full((h + 6, w + 6), sentinel, dtype=np.int64)
+    sentinel = 1 << 12
+    padded = np.full((h + 6, w + 6), sentinel, dtype=np.uint16)
     padded[3:3 + h, 3:3 + w] = levels
-    stack = np.stack([padded[3 + dr:3 + dr + h, 3 + dc:3 + dc + w] for dr, dc in DISK3])
-    stack.sort(axis=0)
+    stack = np.stack([padded[3 + dr:3 + dr + h, 3 + dc:3 + dc + w].ravel() for dr, dc in DISK3], axis=1)
+    stack.sort(axis=1)
     valid = stack != sentinel
-    n = valid.sum(axis=0).astype(np.float64)
-    run = np.ones((h, w), dtype=np.float64)
-    total = np.zeros((h, w), dtype=np.float64)
+    n = valid.sum(axis=1).astype(np.float64)
+    run = np.ones(h * w, dtype=np.float64)
+    total = np.zeros(h * w, dtype=np.float64)
     # j log2 j - (j-1) log2 (j-1) summed over run positions gives sum m log2 m.
-    for k in range(stack.shape[0]):
-        if k > 0:
-            same = stack[k] == stack[k - 1]
-            run = np.where(same, run + 1.0, 1.0)
-        inc = run * np.log2(run) - np.where(run > 1, (run - 1.0) * np.log2(np.maximum(run - 1.0, 1.0)), 0.0)
-        total += np.where(valid[k], inc, 0.0)
+    gain = np.zeros(len(DISK3) + 1)
+    k = np.arange(2, len(DISK3) + 1, dtype=np.float64)
+    gain[2:] = k * np.log2(k) - (k - 1) * np.log2(k - 1)
+    for col in range(stack.shape[1]):
+        if col > 0:
+            run = np.where(stack[:, col] == stack[:, col - 1], run + 1.0, 1.0)
+        total += np.where(valid[:, col], gain[run.astype(np.int64)], 0.0)
     ent = np.log2(n) - total / n
-    return np.where(np.abs(ent) < 1e-12, 0.0, ent)
+    return np.where(np.abs(ent) < 1e-12, 0.0, ent).reshape(h, w)
 
 
 def glcm_counts(levels: np.ndarray, angle: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -254,6 +256,10 @@ def glcm_counts(levels: np.ndarray, angle: int) -> tuple[np.ndarray, np.ndarray,
     a = levels[0:r1, c0:c1].ravel()
     b = levels[dr:dr + r1, c0 + dc:c1 + dc].ravel()
     codes = np.concatenate([a * 256 + b, b * 256 + a])
+    if codes.size < 16384:
+        # Few pairs: sorting them is cheaper than a full 256 x 256 histogram.
+        nz, counts = np.unique(codes, return_counts=True)
+        return nz // 256, nz % 256, counts.astype(np.int64)
     counts = np.bincount(codes, minlength=65536)
     nz = np.flatnonzero(counts)
     return nz // 256, nz % 256, counts[nz]
@@ -273,7 +279,7 @@ def glcm_properties(i: np.ndarray, j: np.ndarray, n: np.ndarray) -> dict[str, fl
     contrast = int((n * d * d).sum()) / total
     dissim = int((n * np.abs(d)).sum()) / total
     homog = float((n / (1.0 + d * d)).sum()) / total
-    sq = sum(int(x) * int(x) for x in n) if total > 3_000_000_000 else int((n * n).sum())
+    sq = int((n * n).sum())
     asm = sq / (total * total)
     s1 = int((n * i).sum())
     s2 = int((n * i * i).sum())
