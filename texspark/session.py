@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import io
 import os
 import tempfile
 import uuid
@@ -14,19 +15,25 @@ _PACKAGE_DIR = os.path.dirname(os.path.abspath(__file__))
 _SHIPPED_ATTR = "_texspark_shipped"
 
 
+def _as_uri(path: str) -> str:
+    return path if ("://" in path or path.startswith("file:")) else "file://" + path
+
+
 def ship_package(spark: SparkSession) -> None:
     """Make ``texspark`` importable by the session's Python workers (once per context).
 
     Arrow tasks call helpers from this package, so workers need it on their
-    path.  The package is zipped and added with ``addPyFile``.
+    path.  The package is zipped into the shared checkpoint folder, named by
+    a hash of its source, and added with ``addPyFile``.
     """
     sc = spark.sparkContext
     if getattr(sc, _SHIPPED_ATTR, False):
         return
-    out_dir = tempfile.mkdtemp(prefix="texspark-pkg-")
-    archive = os.path.join(out_dir, "texspark.zip")
+    import pyarrow.fs as pafs
+
+    buf = io.BytesIO()
     root = os.path.dirname(_PACKAGE_DIR)
-    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+    with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as zf:
         for folder, _dirs, files in os.walk(_PACKAGE_DIR):
             if "__pycache__" in folder:
                 continue
@@ -34,7 +41,12 @@ def ship_package(spark: SparkSession) -> None:
                 if name.endswith((".py", ".sql")):
                     full = os.path.join(folder, name)
                     zf.write(full, os.path.relpath(full, root))
-    sc.addPyFile(archive)
+    uri = _as_uri(f"{checkpoint_root(spark)}/texspark-pkg/{code_fingerprint()}/texspark.zip")
+    fs, path = pafs.FileSystem.from_uri(uri)
+    fs.create_dir(path.rsplit("/", 1)[0], recursive=True)
+    with fs.open_output_stream(path) as out:
+        out.write(buf.getvalue())
+    sc.addPyFile(uri)
     setattr(sc, _SHIPPED_ATTR, True)
 
 
