@@ -215,33 +215,42 @@ def hessian_max_eigenvalue(g: np.ndarray) -> np.ndarray | None:
     return (hrr + hcc) / 2.0 + np.sqrt(half * half + hrc * hrc)
 
 
+def _entropy_gains(taps: int) -> np.ndarray:
+    """gain[j] = j log2 j - (j-1) log2 (j-1): the growth of sum m log2 m when a count reaches j."""
+    gain = np.zeros(taps + 1)
+    k = np.arange(2, taps + 1, dtype=np.float64)
+    gain[2:] = k * np.log2(k) - (k - 1) * np.log2(k - 1)
+    return gain
+
+
 def local_entropy(levels: np.ndarray) -> np.ndarray:
     """Shannon entropy (bits) of the levels in the radius-3 disk of each pixel.
 
     Taps outside the image are left out, so border pixels see fewer values.
-    The 29 shifted copies of each pixel are sorted (contiguously, one short
-    row per pixel) and equal runs counted.
+    Entropy is log2 n - (sum of m log2 m) / n over the level counts m; the
+    sum telescopes into one gain per tap, indexed by how many earlier taps
+    hold the same level, so only tap-to-tap comparisons are needed.
     """
     h, w = levels.shape
-    sentinel = 1 << 12
-    padded = np.full((h + 6, w + 6), sentinel, dtype=np.uint16)
+    padded = np.full((h + 6, w + 6), -1, dtype=np.int16)
     padded[3:3 + h, 3:3 + w] = levels
-    stack = np.stack([padded[3 + dr:3 + dr + h, 3 + dc:3 + dc + w].ravel() for dr, dc in DISK3], axis=1)
-    stack.sort(axis=1)
-    valid = stack != sentinel
-    n = valid.sum(axis=1).astype(np.float64)
-    run = np.ones(h * w, dtype=np.float64)
-    total = np.zeros(h * w, dtype=np.float64)
-    # j log2 j - (j-1) log2 (j-1) summed over run positions gives sum m log2 m.
-    gain = np.zeros(len(DISK3) + 1)
-    k = np.arange(2, len(DISK3) + 1, dtype=np.float64)
-    gain[2:] = k * np.log2(k) - (k - 1) * np.log2(k - 1)
-    for col in range(stack.shape[1]):
-        if col > 0:
-            run = np.where(stack[:, col] == stack[:, col - 1], run + 1.0, 1.0)
-        total += np.where(valid[:, col], gain[run.astype(np.int64)], 0.0)
+    taps = []
+    for k, (dr, dc) in enumerate(DISK3):
+        t = padded[3 + dr:3 + dr + h, 3 + dc:3 + dc + w].copy()
+        t[t < 0] = 256 + k  # a tap outside the image matches no other tap
+        taps.append(t)
+    gain = _entropy_gains(len(DISK3))
+    total = np.zeros((h, w))
+    n = np.zeros((h, w))
+    for k, tk in enumerate(taps):
+        seen = np.ones((h, w), dtype=np.int16)
+        for tj in taps[:k]:
+            seen += tj == tk
+        inside = tk < 256
+        total += np.where(inside, gain[seen], 0.0)
+        n += inside
     ent = np.log2(n) - total / n
-    return np.where(np.abs(ent) < 1e-12, 0.0, ent).reshape(h, w)
+    return np.where(np.abs(ent) < 1e-12, 0.0, ent)
 
 
 def glcm_counts(levels: np.ndarray, angle: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
