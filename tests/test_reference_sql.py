@@ -9,7 +9,7 @@ import pytest
 
 from texspark.plans import image_jobs, log_jobs, training_jobs
 
-TABLES = ("image_files", "scoring_log", "image_labels", "backfill_runs", "texture_features")
+TABLES = ("image_files", "scoring_log", "image_labels", "backfill_runs", "texture_features", "store_snapshots")
 
 CASES = [
     ("scan_image_folders", image_jobs.scan_image_folders, image_jobs.SCAN_IMAGE_FOLDERS_SQL),
@@ -25,6 +25,8 @@ CASES = [
     ("normalize_labels", log_jobs.normalize_labels, log_jobs.NORMALIZE_LABELS_SQL),
     ("latest_image_labels", log_jobs.latest_image_labels, log_jobs.LATEST_IMAGE_LABELS_SQL),
     ("backfill_status_current", log_jobs.backfill_status_current, log_jobs.BACKFILL_STATUS_CURRENT_SQL),
+    ("retrieve_features", log_jobs.retrieve_features, log_jobs.RETRIEVE_FEATURES_SQL),
+    ("conform_feature_set", log_jobs.conform_feature_set, log_jobs.CONFORM_FEATURE_SET_SQL),
     ("split_train_test", training_jobs.split_train_test, training_jobs.SPLIT_TRAIN_TEST_SQL),
     ("cv_fold_assignment", training_jobs.cv_fold_assignment, training_jobs.CV_FOLD_ASSIGNMENT_SQL),
     ("run_summary", training_jobs.run_summary, training_jobs.RUN_SUMMARY_SQL),
@@ -39,6 +41,8 @@ def _norm(v):
         return v.replace(tzinfo=None) if v.tzinfo is None else v.astimezone(dt.timezone.utc).replace(tzinfo=None)
     if isinstance(v, (bytes, bytearray, memoryview)):
         return bytes(v)
+    if isinstance(v, list):
+        return tuple(v)
     return v
 
 

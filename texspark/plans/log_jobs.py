@@ -213,3 +213,40 @@ def retrieve_features(spark, tables_dir):
               .select("image_id", "labelled_ts", F.col("label_value").cast("int").alias("label_value")))
     snaps = read_table(spark, tables_dir, "store_snapshots").dropDuplicates()
     return store.retrieve_features(events, snaps)
+
+RETRIEVE_FEATURES_SQL = """
+WITH e AS (
+  SELECT image_id, labelled_ts,
+         CAST(CASE WHEN lower(trim(label)) IN ('yes', '1', 'tumor', 'true') THEN 1
+                   WHEN lower(trim(label)) IN ('no', '0', 'no_tumor', 'false') THEN 0 END AS INTEGER) AS label_value
+  FROM (SELECT DISTINCT * FROM image_labels) l
+  WHERE lower(trim(label)) IN ('yes', '1', 'tumor', 'true', 'no', '0', 'no_tumor', 'false')),
+s AS (SELECT DISTINCT * FROM store_snapshots)
+SELECT e.image_id, e.labelled_ts, e.label_value, s.event_ts, s.* EXCLUDE (image_id, event_ts, created_ts)
+FROM e ASOF LEFT JOIN s ON e.image_id = s.image_id AND e.labelled_ts >= s.event_ts
+"""
+
+
+def _conform_sql() -> str:
+    spec = store.FeatureSetSpec()
+    declared = ", ".join(f"('{c}', {k})" for k, c in enumerate(spec.features))
+    fails = " + ".join(f'count(*) FILTER (WHERE "{c}" IS NOT NULL AND TRY_CAST("{c}" AS FLOAT) IS NULL)'
+                       for c in spec.features)
+    return f"""
+WITH declared AS (SELECT * FROM (VALUES {declared}) d(name, pos)),
+cols AS (SELECT column_name AS name FROM information_schema.columns WHERE table_name = 'store_snapshots')
+SELECT (SELECT count(*) FROM store_snapshots) AS rows,
+       coalesce((SELECT list(name ORDER BY pos) FROM declared WHERE name NOT IN (SELECT name FROM cols)),
+                CAST([] AS VARCHAR[])) AS missing_columns,
+       coalesce((SELECT list(name ORDER BY name) FROM cols
+                 WHERE name NOT IN ('{spec.key}', '{spec.timestamp}') AND name NOT IN (SELECT name FROM declared)),
+                CAST([] AS VARCHAR[])) AS extra_columns,
+       (SELECT count(*) FROM store_snapshots WHERE {spec.key} IS NULL OR {spec.timestamp} IS NULL) AS null_keys,
+       (SELECT count(*) FROM (SELECT 1 FROM store_snapshots GROUP BY {spec.key}, {spec.timestamp}
+                              HAVING count(*) > 1)) AS duplicate_keys,
+       (SELECT {fails} FROM store_snapshots) AS cast_failures
+"""
+
+
+# Conformance of the store source to the declared feature set.
+CONFORM_FEATURE_SET_SQL = _conform_sql()
