@@ -27,10 +27,13 @@ CASES = [
     ("backfill_status_current", log_jobs.backfill_status_current, log_jobs.BACKFILL_STATUS_CURRENT_SQL),
     ("retrieve_features", log_jobs.retrieve_features, log_jobs.RETRIEVE_FEATURES_SQL),
     ("conform_feature_set", log_jobs.conform_feature_set, log_jobs.CONFORM_FEATURE_SET_SQL),
+    ("backfill_feature_set", log_jobs.backfill_feature_set, log_jobs.BACKFILL_FEATURE_SET_SQL),
     ("split_train_test", training_jobs.split_train_test, training_jobs.SPLIT_TRAIN_TEST_SQL),
     ("cv_fold_assignment", training_jobs.cv_fold_assignment, training_jobs.CV_FOLD_ASSIGNMENT_SQL),
     ("run_summary", training_jobs.run_summary, training_jobs.RUN_SUMMARY_SQL),
     ("feature_columns", training_jobs.feature_columns, training_jobs.FEATURE_COLUMNS_SQL),
+    ("variance_threshold", training_jobs.variance_threshold, training_jobs.VARIANCE_THRESHOLD_SQL),
+    ("assemble_features", training_jobs.assemble_features, training_jobs.ASSEMBLE_FEATURES_SQL),
 ]
 
 
@@ -42,7 +45,7 @@ def _norm(v):
     if isinstance(v, (bytes, bytearray, memoryview)):
         return bytes(v)
     if isinstance(v, list):
-        return tuple(v)
+        return tuple(_norm(x) for x in v)
     return v
 
 

@@ -110,3 +110,23 @@ def test_parse_requests_cases(spark):
     assert got[8]["error_kind"] == "bad_payload" and got[9]["error_kind"] == "bad_payload"
     assert got[10]["error_kind"] is None and bytes(got[10]["payload"]) == b"\x89PNG fake bytes"
     assert all(got[k]["payload"] is None for k in (3, 4, 5, 8, 9))
+
+
+def test_approx_percentiles_within_rank_error(spark, sf001):
+    import math
+    import os
+
+    log = spark.read.parquet(os.path.join(sf001, "scoring_log.parquet"))
+    est = {r["deployment"]: r for r in metrics.approx_latency_percentiles(log).collect()}
+    lines = log.dropDuplicates(["log_id"]).where(F.col("latency_ms").isNotNull())
+    for dep, r in est.items():
+        xs = sorted(x[0] for x in lines.where(F.col("deployment") == dep).select("latency_ms").collect())
+        n = len(xs)
+        assert r["lines"] == n
+        prev = -math.inf
+        for q, col in ((0.5, "p50"), (0.95, "p95"), (0.99, "p99")):
+            lo = max(1, math.floor((q - 0.01) * n))
+            hi = min(n, math.ceil((q + 0.01) * n))
+            assert xs[lo - 1] <= r[col] <= xs[hi - 1]
+            assert r[col] >= prev
+            prev = r[col]

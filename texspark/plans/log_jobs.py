@@ -250,3 +250,21 @@ SELECT (SELECT count(*) FROM store_snapshots) AS rows,
 
 # Conformance of the store source to the declared feature set.
 CONFORM_FEATURE_SET_SQL = _conform_sql()
+
+# Days materialised by a first backfill run at the current time.
+BACKFILL_FEATURE_SET_SQL = """
+WITH st AS (
+  SELECT CAST(timezone('UTC', window_start) AS DATE) AS day, arg_max(status, updated_ts) AS status
+  FROM backfill_runs WHERE feature_set = 'image_texture' AND version = '1'
+  GROUP BY CAST(timezone('UTC', window_start) AS DATE)),
+inside AS (
+  SELECT *, CAST(timezone('UTC', event_ts) AS DATE) AS day
+  FROM (SELECT DISTINCT * FROM store_snapshots) s
+  WHERE event_ts >= TIMESTAMPTZ '2000-01-01 00:00:00+00' AND event_ts < now() - INTERVAL 1 HOUR)
+SELECT i.day, count(*) AS rows, count(DISTINCT i.image_id) AS images,
+       CASE WHEN i.day + 1 <= CAST(timezone('UTC', now() - INTERVAL 1 HOUR) AS DATE) THEN 'Complete'
+            ELSE 'Incomplete' END AS new_status
+FROM inside i LEFT JOIN st ON st.day = i.day
+WHERE coalesce(st.status, 'None') IN ('None', 'Incomplete')
+GROUP BY i.day
+"""

@@ -319,3 +319,27 @@ SELECT CAST(row_number() OVER (ORDER BY ordinal_position) AS INTEGER) AS positio
 FROM information_schema.columns
 WHERE table_name = 'texture_features' AND column_name NOT IN ('image_id', 'label')
 """
+
+VARIANCE_THRESHOLD_SQL = """
+WITH cols AS (
+  SELECT column_name AS feature, row_number() OVER (ORDER BY ordinal_position) AS position
+  FROM information_schema.columns
+  WHERE table_name = 'texture_features' AND column_name NOT IN ('image_id', 'label')),
+v AS (UNPIVOT texture_features ON COLUMNS(* EXCLUDE (image_id, label)) INTO NAME feature VALUE value),
+s AS (SELECT feature, var_pop(value) AS variance, min(value) AS lo, max(value) AS hi
+      FROM v WHERE NOT isnan(value) GROUP BY feature)
+SELECT c.feature, CAST(c.position AS INTEGER) AS position, s.variance,
+       coalesce(s.variance > 0 AND s.hi > s.lo, false) AS kept
+FROM cols c LEFT JOIN s ON s.feature = c.feature
+"""
+
+
+def _assemble_sql() -> str:
+    from texspark.operators.features import silver_columns
+
+    items = ", ".join(f'CAST("{c}" AS DOUBLE)' for c in sorted(silver_columns()))
+    return f"SELECT image_id, label, [{items}] AS features FROM texture_features"
+
+
+# Every silver feature, sorted by name, as one list per row.
+ASSEMBLE_FEATURES_SQL = _assemble_sql()
