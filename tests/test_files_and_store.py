@@ -131,3 +131,30 @@ def test_retrieve_features_point_in_time(spark):
         prior = [(ets, f) for sid, ets, f in snaps.collect() if sid == lid and ets <= lts]
         brute[(lid, lts.hour)] = max(prior)[1] if prior else None
     assert got == brute
+
+
+def test_real_folders_and_feature_tables(spark):
+    from texspark.sources import tables
+
+    root = tempfile.mkdtemp(prefix="folders-test-")
+    png = _png_gray([[1, 2], [3, 4]])
+    for rel in ("c1/yes/a.png", "c1/no/b.PNG", "c2/yes/sub/c.png"):
+        os.makedirs(os.path.join(root, os.path.dirname(rel)), exist_ok=True)
+        with open(os.path.join(root, rel), "wb") as fh:
+            fh.write(png)
+    listing = files.read_image_folders(spark, root)
+    got = sorted(r["path"].split(root)[-1] for r in listing.collect())
+    assert got == ["/c1/no/b.PNG", "/c1/yes/a.png"]
+    ids = {r["image_id"]: r["label"] for r in files.derive_id_and_label(listing, "file:" + root).collect()}
+    assert ids == {"a": 1, "b": 0}
+
+    out = os.path.join(tempfile.mkdtemp(prefix="table-test-"), "t")
+    tables.write_feature_table(spark.range(10).withColumn("label", F.lit(1)).repartition(3), out)
+    assert tables.read_feature_table(spark, out).count() == 10
+    with pytest.raises(ValueError):
+        tables.read_feature_table(spark, tempfile.mkdtemp(prefix="empty-"))
+    txt = os.path.join(root, "note.txt")
+    with open(txt, "w") as fh:
+        fh.write("x")
+    with pytest.raises(ValueError):
+        tables.read_feature_table(spark, txt)

@@ -38,10 +38,6 @@ def is_decodable() -> Column:
             & (F.octet_length("data") == h.cast("long") * w * k))
 
 
-def decodable_frames(frames: DataFrame) -> DataFrame:
-    return frames.where(is_decodable()).select(*FRAME_COLUMNS)
-
-
 def _spark_to_arrow(ddl_fields: list[tuple[str, pa.DataType]]) -> pa.Schema:
     return pa.schema([pa.field(n, t) for n, t in ddl_fields])
 

@@ -144,11 +144,6 @@ def encode_requests(spark, tables_dir):
     return filesrc.encode_requests(image_files(spark, tables_dir), COLLECTIONS_ROOT)
 
 
-def decoded_class_files(spark, tables_dir) -> DataFrame:
-    cf = filesrc.class_files(image_files(spark, tables_dir), COLLECTIONS_ROOT)
-    return decode.decode_files(cf)
-
-
 def decode_images(spark, tables_dir):
     cf = filesrc.class_files(image_files(spark, tables_dir), COLLECTIONS_ROOT)
     return decode.decode_report(cf, decode.decode_files(cf))

@@ -108,6 +108,14 @@ def read_image_folders(spark: SparkSession, root: str) -> DataFrame:
     """
     df = (spark.read.format("binaryFile")
           .load(f"{root.rstrip('/')}/*/{{yes,no}}/*"))
+    # A glob that matches a nested folder lists its files too; keep only
+    # files lying directly in a class folder.
+    qualified = root.rstrip("/")
+    if qualified.startswith("file://"):
+        qualified = "file:" + qualified[len("file://"):]
+    elif "://" not in qualified and not qualified.startswith("file:"):
+        qualified = "file:" + qualified
+    df = df.where(F.col("path").rlike(_path_regex(qualified).replace("([^/]+)/([^/]+)/", "([^/]+)/(yes|no)/")))
     return df.select("path", F.col("modificationTime").alias("modification_time"), "length", "content")
 
 
