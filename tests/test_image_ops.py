@@ -123,3 +123,26 @@ def test_plane_stats_constant_frame(spark):
     stats = {r["plane"]: r for r in images.plane_stats(df).collect()}
     assert stats["entropy"]["mean"] == 0 and stats["sobel"]["mean"] == 0 and stats["prewitt"]["mean"] == 0
     assert all(r["std"] == pytest.approx(0, abs=1e-12) for r in stats.values())
+
+
+def test_angle_summary_equals_composition(frames):
+    bank = {(r["origin"], r["plane"]): r["pixels"] for r in images.filter_bank(frames).collect()}
+    summary = {(r["origin"], r["plane"], r["property"]): r for r in glcm.glcm_angle_summary(frames).collect()}
+    shapes = {r["origin"]: (r["height"], r["width"]) for r in images.to_grayscale(frames).collect()}
+    levels = {r["origin"]: np.array(r["levels"]) for r in images.quantize_minmax(frames).collect()}
+    for (origin, plane), px in bank.items():
+        h, w = shapes[origin]
+        if px is None:
+            assert summary[(origin, plane, "contrast")]["mean"] is None
+            continue
+        lv = levels[origin].reshape(h, w) if plane == "orig" else pixels.quantize_plane(np.array(px).reshape(h, w))
+        by_angle = pixels.glcm_all_angles(lv)
+        for prop in pixels.GLCM_PROPERTIES:
+            vals = np.array([by_angle[a][prop] for a in pixels.GLCM_ANGLES])
+            row = summary[(origin, plane, prop)]
+            assert row["mean"] == pytest.approx(vals.mean(), rel=1e-12, abs=1e-12)
+            assert row["std"] == pytest.approx(vals.std(), rel=1e-9, abs=1e-12)
+    store = {r["origin"]: r for r in features.extract_features(frames, "store").collect()}
+    for origin, row in store.items():
+        assert row["raw_glcm_contrast_mean"] == pytest.approx(summary[(origin, "orig", "contrast")]["mean"])
+        assert row["entropy_glcm_ASM_std"] == pytest.approx(summary[(origin, "entropy", "ASM")]["std"], abs=1e-12)
