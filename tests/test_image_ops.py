@@ -146,3 +146,12 @@ def test_angle_summary_equals_composition(frames):
     for origin, row in store.items():
         assert row["raw_glcm_contrast_mean"] == pytest.approx(summary[(origin, "orig", "contrast")]["mean"])
         assert row["entropy_glcm_ASM_std"] == pytest.approx(summary[(origin, "entropy", "ASM")]["std"], abs=1e-12)
+
+
+def test_extraction_adds_no_exchange_on_wide_input(spark, frames):
+    cores = spark.sparkContext.defaultParallelism
+    wide = frames.repartition(cores * 2)
+    for df in (features.extract_features(wide, "silver"), glcm.glcm_properties(wide), images.filter_bank(wide)):
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("Exchange") == 1, plan  # only the caller's own repartition
+        assert "MapInArrow" in plan
