@@ -155,3 +155,17 @@ def test_extraction_adds_no_exchange_on_wide_input(spark, frames):
         plan = df._jdf.queryExecution().executedPlan().toString()
         assert plan.count("Exchange") == 1, plan  # only the caller's own repartition
         assert "MapInArrow" in plan
+
+
+def test_alpha_blended_for_gray_and_dropped_for_serving(spark):
+    px = np.array([[[10, 20, 30, 0], [10, 20, 30, 255]]], dtype=np.uint8)  # B, G, R, A
+    df = frames_df(spark, [("a", px)])
+    gray = images.to_grayscale(df).first()["gray"]
+    assert gray[0] == pytest.approx(1.0)
+    expected = (0.2125 * 30 + 0.7154 * 20 + 0.0721 * 10) / 255
+    assert gray[1] == pytest.approx(expected)
+    fixed = images.quantize_fixed(df).first()["levels"]
+    assert fixed == [round(expected * 255)] * 2
+    one = frames_df(spark, [("b", np.array([[0, 7, 255]]))])
+    assert images.quantize_fixed(one).first()["levels"] == [0, 7, 255]
+    assert images.quantize_minmax(one).first()["levels"] == [0, 7, 255]
