@@ -158,3 +158,21 @@ def test_real_folders_and_feature_tables(spark):
         fh.write("x")
     with pytest.raises(ValueError):
         tables.read_feature_table(spark, txt)
+
+
+def test_latest_labels_rules(spark):
+    def t(hour):
+        return dt.datetime(2026, 4, 2, hour, tzinfo=dt.timezone.utc)
+
+    rows = [
+        ("a", t(1), " Yes", "x"), ("a", t(2), "TRUE", "y"), ("a", t(2), "TRUE", "y"),
+        ("b", t(1), "no", None), ("b", t(3), "1", "x"), ("b", t(3), "False", "z"),
+        ("c", t(1), "unknown", "x"), ("c", t(2), "?", "x"), ("c", t(3), None, "x"), ("c", t(4), "tumour", "x"),
+        ("d", t(5), "", "x"), ("e", t(1), "no_tumor", "x"), ("e", t(2), "tumor", "x"),
+    ]
+    df = spark.createDataFrame(rows, "image_id string, labelled_ts timestamp, label string, annotator string")
+    got = {r["image_id"]: r for r in store.latest_labels(df).collect()}
+    assert set(got) == {"a", "b", "e"}
+    assert got["a"]["label_value"] == 1 and got["a"]["events"] == 2 and not got["a"]["relabelled"]
+    assert got["b"]["label_value"] is None and got["b"]["events"] == 3 and got["b"]["relabelled"]
+    assert got["e"]["label_value"] == 1 and got["e"]["relabelled"]
