@@ -7,7 +7,7 @@ import os
 import duckdb
 import pytest
 
-from texspark.plans import image_jobs, log_jobs, training_jobs
+from texspark.plans import image_jobs, log_jobs, stream_jobs, training_jobs
 
 TABLES = ("image_files", "scoring_log", "image_labels", "backfill_runs", "texture_features", "store_snapshots")
 
@@ -22,6 +22,7 @@ CASES = [
     ("classification_report", log_jobs.classification_report, log_jobs.CLASSIFICATION_REPORT_SQL),
     ("scoring_summary", log_jobs.scoring_summary, log_jobs.SCORING_SUMMARY_SQL),
     ("daily_scoring_summary", log_jobs.daily_scoring_summary, log_jobs.DAILY_SCORING_SUMMARY_SQL),
+    ("stream_scoring_summary", stream_jobs.stream_scoring_summary, log_jobs.DAILY_SCORING_SUMMARY_SQL),
     ("normalize_labels", log_jobs.normalize_labels, log_jobs.NORMALIZE_LABELS_SQL),
     ("latest_image_labels", log_jobs.latest_image_labels, log_jobs.LATEST_IMAGE_LABELS_SQL),
     ("backfill_status_current", log_jobs.backfill_status_current, log_jobs.BACKFILL_STATUS_CURRENT_SQL),
