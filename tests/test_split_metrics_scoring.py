@@ -130,3 +130,22 @@ def test_approx_percentiles_within_rank_error(spark, sf001):
             assert xs[lo - 1] <= r[col] <= xs[hi - 1]
             assert r[col] >= prev
             prev = r[col]
+
+
+def test_encode_requests_round_trip(spark, sf001):
+    import os
+
+    from texspark.plans import image_jobs
+
+    files = {r["path"]: bytes(r["content"]) for r in
+             spark.read.parquet(os.path.join(sf001, "image_files.parquet")).collect()}
+    enc = image_jobs.encode_requests(spark, sf001)
+    parsed = scoring.parse_requests(enc.select(F.monotonically_increasing_id().alias("request_id"), "path", "body"))
+    rows = parsed.select("path", "payload", "error_kind", "key_used").collect()
+    assert rows
+    for r in rows:
+        content = files[r["path"]]
+        if content:
+            assert r["error_kind"] is None and r["key_used"] == "image_base64" and bytes(r["payload"]) == content
+        else:
+            assert r["payload"] is not None and bytes(r["payload"]) == b""
