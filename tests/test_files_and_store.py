@@ -176,3 +176,33 @@ def test_latest_labels_rules(spark):
     assert got["a"]["label_value"] == 1 and got["a"]["events"] == 2 and not got["a"]["relabelled"]
     assert got["b"]["label_value"] is None and got["b"]["events"] == 3 and got["b"]["relabelled"]
     assert got["e"]["label_value"] == 1 and got["e"]["relabelled"]
+
+
+def _header_shape(content: bytes):
+    """(height, width, channels) read from a PNG or BMP header, or None."""
+    if content[:8] == b"\x89PNG\r\n\x1a\n" and len(content) >= 26:
+        w, h = struct.unpack(">II", content[16:24])
+        channels = {0: 1, 2: 3, 6: 4}.get(content[25])
+        return (h, w, channels) if channels else None
+    if content[:2] == b"BM" and len(content) >= 30:
+        w, h = struct.unpack("<ii", content[18:26])
+        bits = struct.unpack("<H", content[28:30])[0]
+        return (abs(h), w, 3) if bits == 24 else None
+    return None
+
+
+def test_decoded_shapes_match_headers(spark, sf001):
+    listing = spark.read.parquet(os.path.join(sf001, "image_files.parquet"))
+    cf = files.class_files(listing, ROOT)
+    contents = {r["path"]: bytes(r["content"]) for r in cf.select("path", "content").collect()}
+    report = {r["path"]: r for r in decode.decode_report(cf, decode.decode_files(cf)).collect()}
+    assert set(report) == set(contents)
+    checked = 0
+    for path, r in report.items():
+        shape = _header_shape(contents[path])
+        if r["decodable"] and shape:
+            assert (r["height"], r["width"], r["n_channels"]) == shape
+            checked += 1
+        if not contents[path]:
+            assert not r["decodable"]
+    assert checked > 0
