@@ -151,3 +151,66 @@ def test_hessian_small_and_constant():
 
 def test_fold_index():
     assert pixels.fold_index(np.array([-1, -2, 3, 4, 9]), 3).tolist() == [0, 1, 2, 1, 2]
+
+
+def _fold(i, n):
+    return int(pixels.fold_index(np.array([i]), n)[0])
+
+
+def test_gaussian_matches_definition():
+    rng = np.random.default_rng(21)
+    g = rng.random((5, 8))
+    h, w = g.shape
+    wts = [math.exp(-k * k / 2) for k in range(-4, 5)]
+    wts = [x / sum(wts) for x in wts]
+    out = pixels.gaussian_smooth(g)
+    for r in range(h):
+        for c in range(w):
+            acc = sum(wts[a + 4] * wts[b + 4] * g[min(max(r + a, 0), h - 1), min(max(c + b, 0), w - 1)]
+                      for a in range(-4, 5) for b in range(-4, 5))
+            assert out[r, c] == pytest.approx(acc, abs=1e-14)
+
+
+@pytest.mark.parametrize("name,smooth", [("sobel", [0.25, 0.5, 0.25]), ("prewitt", [1 / 3, 1 / 3, 1 / 3])])
+def test_edges_match_definition(name, smooth):
+    rng = np.random.default_rng(22)
+    g = rng.random((4, 6))
+    h, w = g.shape
+    out = getattr(pixels, name)(g)
+    for r in range(h):
+        for c in range(w):
+            gr = sum(smooth[b + 1] * (g[_fold(r + 1, h), _fold(c + b, w)] - g[_fold(r - 1, h), _fold(c + b, w)])
+                     for b in (-1, 0, 1))
+            gc = sum(smooth[b + 1] * (g[_fold(r + b, h), _fold(c + 1, w)] - g[_fold(r + b, h), _fold(c - 1, w)])
+                     for b in (-1, 0, 1))
+            assert out[r, c] == pytest.approx(math.sqrt((gr * gr + gc * gc) / 2), abs=1e-14)
+
+
+def test_hessian_matches_definition():
+    rng = np.random.default_rng(23)
+    g = rng.random((5, 6))
+    h, w = g.shape
+    wts = [math.exp(-k * k / 2) for k in range(-4, 5)]
+    wts = [x / sum(wts) for x in wts]
+
+    def at(r, c):
+        return g[r, c] if 0 <= r < h and 0 <= c < w else 0.0
+
+    f = [[sum(wts[a + 4] * wts[b + 4] * at(r + a, c + b) for a in range(-4, 5) for b in range(-4, 5))
+          for c in range(w)] for r in range(h)]
+
+    def d_rows(m):
+        n = len(m)
+        return [[(m[r + 1][c] - m[r - 1][c]) / 2 if 0 < r < n - 1 else (m[1][c] - m[0][c] if r == 0 else m[n - 1][c] - m[n - 2][c])
+                 for c in range(len(m[0]))] for r in range(n)]
+
+    def d_cols(m):
+        return [list(x) for x in zip(*d_rows([list(x) for x in zip(*m)]))]
+
+    fr, fc = d_rows(f), d_cols(f)
+    hrr, hrc, hcc = d_rows(fr), d_cols(fr), d_cols(fc)
+    out = pixels.hessian_max_eigenvalue(g)
+    for r in range(h):
+        for c in range(w):
+            want = (hrr[r][c] + hcc[r][c]) / 2 + math.sqrt(((hrr[r][c] - hcc[r][c]) / 2) ** 2 + hrc[r][c] ** 2)
+            assert out[r, c] == pytest.approx(want, abs=1e-13)
