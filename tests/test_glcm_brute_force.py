@@ -90,3 +90,36 @@ def test_properties_match_brute_force(spark, small_frames):
             assert p["asm"] == pytest.approx(float(sum(pv * pv for pv in P.values())))
             assert p["correlation"] == pytest.approx(float(corr), abs=1e-12)
             assert p["homogeneity"] == pytest.approx(float(sum(pv / (1 + (i - j) ** 2) for (i, j), pv in P.items())))
+
+
+def test_profile_independent_of_row_order(spark, data_root):
+    frames = spark.read.parquet(os.path.join(data_root, "sf0.01", "image_frames.parquet"))
+    a = glcm.class_texture_profile(frames).collect()
+    b = glcm.class_texture_profile(frames.repartition(5).orderBy("origin", ascending=False)).collect()
+    def key(r):
+        return (r["label"], r["angle"])
+
+    for x, y in zip(sorted(a, key=key), sorted(b, key=key)):
+        assert x["frames"] == y["frames"]
+        for c in glcm.PROPERTY_COLUMNS:
+            assert x[c] == pytest.approx(y[c], rel=1e-12)
+
+
+def test_transposed_frames_swap_angles(spark, small_frames):
+    import numpy as np
+
+    from conftest import frames_df
+
+    rows = small_frames.where("n_channels = 1").limit(5).collect()
+    assert rows
+    transposed = frames_df(spark, [(r["origin"], np.frombuffer(bytes(r["data"]), dtype=np.uint8)
+                                    .reshape(r["height"], r["width"]).T.copy()) for r in rows])
+    original = frames_df(spark, [(r["origin"], np.frombuffer(bytes(r["data"]), dtype=np.uint8)
+                                  .reshape(r["height"], r["width"])) for r in rows])
+    p = {(r["origin"], r["angle"]): r for r in glcm.glcm_properties(original).collect()}
+    q = {(r["origin"], r["angle"]): r for r in glcm.glcm_properties(transposed).collect()}
+    for (origin, angle), row in p.items():
+        swapped = {0: 90, 90: 0, 45: 45, 135: 135}[angle]
+        if angle in (0, 90):
+            for c in glcm.PROPERTY_COLUMNS:
+                assert row[c] == pytest.approx(q[(origin, swapped)][c], rel=1e-12, abs=1e-15)
