@@ -206,3 +206,18 @@ def test_decoded_shapes_match_headers(spark, sf001):
         if not contents[path]:
             assert not r["decodable"]
     assert checked > 0
+
+
+def test_quarantine_on_listing_with_broken_files(spark, data_root):
+    from texspark.plans import image_jobs
+
+    folder = os.path.join(data_root, "sf0.1")
+    q = {r["path"]: r for r in image_jobs.corrupt_image_quarantine(spark, folder).collect()}
+    listing = spark.read.parquet(os.path.join(folder, "image_files.parquet"))
+    cf = files.class_files(listing, ROOT)
+    report = {r["path"]: r for r in decode.decode_report(cf, decode.decode_files(cf)).collect()}
+    lengths = {r["path"]: r["length"] for r in cf.select("path", "length").collect()}
+    assert set(q) == {p for p, r in report.items() if not r["decodable"]}
+    assert q, "the listing holds empty or truncated files"
+    for p, r in q.items():
+        assert r["reason"] == ("empty" if lengths[p] == 0 else "undecodable")
