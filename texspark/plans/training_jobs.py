@@ -11,6 +11,7 @@ from __future__ import annotations
 import datetime as dt
 import hashlib
 import time
+import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, functions as F
@@ -79,7 +80,11 @@ def variance_threshold(spark, tables_dir):
 
 
 def run_summary(spark, tables_dir):
-    """Input figures of a training run; the row is also appended, with its duration, to a run table."""
+    """Input figures of a training run, appended with its duration to the run metrics table.
+
+    The table lives under the checkpoint folder and grows by one row per
+    run; the job returns this run's row.
+    """
     t0 = time.perf_counter()
     table = silver(spark, tables_dir)
     n_features = len(split.feature_columns(table))
@@ -89,10 +94,13 @@ def run_summary(spark, tables_dir):
     out = row.select("rows", "images", F.lit(n_features).alias("num_features"),
                      F.coalesce("positives", F.lit(0)).alias("positives"),
                      (F.col("rows") - test).alias("num_train"), test.alias("num_test"))
-    path = scratch_dir(spark, "run-metrics")
-    (out.withColumn("duration_seconds", F.lit(time.perf_counter() - t0))
+    run_id = uuid.uuid4().hex
+    path = f"{checkpoint_root(spark)}/texspark-tables/run_metrics"
+    (out.withColumn("run_id", F.lit(run_id)).withColumn("tables_dir", F.lit(tables_dir))
+     .withColumn("duration_seconds", F.lit(time.perf_counter() - t0))
      .withColumn("recorded_ts", F.current_timestamp()).write.mode("append").parquet(path))
-    return spark.read.parquet(path).drop("duration_seconds", "recorded_ts")
+    return (spark.read.parquet(path).where(F.col("run_id") == run_id)
+            .select("rows", "images", "num_features", "positives", "num_train", "num_test"))
 
 
 # ------------------------------------------------------------ forests
