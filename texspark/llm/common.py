@@ -28,6 +28,11 @@ def written(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def numbered_columns(columns: list[str]) -> dict[str, str]:
+    """Plain names for a table's columns, so that helper columns never clash with them."""
+    return {c: f"c{k}" for k, c in enumerate(columns)}
+
+
 def row_key(*columns: Column) -> Column:
     """A 64-bit key of a row's content, equal for repeated rows and defined for nulls."""
     return F.xxhash64(*[part for c in columns for part in (c, c.isNull())])
