@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -62,3 +64,10 @@ def best_cut(logits: np.ndarray, labels: np.ndarray, alarm_cost: float = 1) -> f
     wrong = (len(y) - y.sum() - np.concatenate([[0], np.cumsum(1 - y)])) / max(1, len(y) - y.sum())
     k = int(np.argmin(missed + alarm_cost * wrong))
     return float((x[max(0, k - 1)] + x[min(k, len(x) - 1)]) / 2)
+
+
+def batches(rows: np.ndarray, size: int, passes: int, least: int, rng: np.random.Generator) -> Iterator[np.ndarray]:
+    """Random parts of about ``size`` rows, from ``passes`` shuffles, or more until there are ``least`` parts."""
+    parts = max(1, len(rows) // size)
+    for _ in range(max(passes, -(-least // parts))):
+        yield from np.array_split(rng.permutation(rows), parts)

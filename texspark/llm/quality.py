@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from texspark.llm import wordbytes
 from texspark.llm.common import text_slices
-from texspark.llm.labelled import Adam, best_cut, labelled_sample, remainder, sigmoid
+from texspark.llm.labelled import Adam, batches, best_cut, labelled_sample, remainder, sigmoid
 from texspark.session import read_table, ship_package
 
 #: Bytes of a passage.
@@ -24,6 +24,8 @@ KINDS = 32
 HIDDEN, GATE = 24, 12
 #: Bounds of the labelled sample: texts of each class, and bytes of a text.
 PER_CLASS, MAX_BYTES = 2000, 50_000
+#: Updates at least, however small the sample.
+STEPS = 400
 #: Documents that score this much or more are of good quality.
 THRESHOLD = 0.7
 
@@ -117,10 +119,9 @@ def fit(texts: list[str], labels: np.ndarray, passes: int = 30, batch: int = 128
     sizes = np.diff(np.append(begins, len(features)))
     rng, adam = np.random.default_rng(2), Adam(model.params, 0.005)
     aside = rng.random(len(texts)) < 0.2
-    for _ in range(passes):
-        for part in np.array_split(rng.permutation(np.flatnonzero(~aside)), max(1, len(texts) // batch)):
-            rows, starts, _ = wordbytes.gather(np.arange(len(features)), begins[part], sizes[part])
-            adam.update(model.gradients(features[rows], starts, labels[part]))
+    for part in batches(np.flatnonzero(~aside), batch, passes, STEPS, rng):
+        rows, starts, _ = wordbytes.gather(np.arange(len(features)), begins[part], sizes[part])
+        adam.update(model.gradients(features[rows], starts, labels[part]))
     judged = aside if len(set(labels[aside])) == 2 else ~aside
     cut = best_cut(-model.forward(features, begins)[judged], 1 - labels[judged], alarm_cost=3)
     model.params["offset"] += np.float32(cut + np.log(THRESHOLD / (1 - THRESHOLD)))

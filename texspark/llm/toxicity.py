@@ -13,16 +13,23 @@ from pyspark.sql import functions as F
 from texspark.llm import wordbytes
 from texspark.llm.common import text_slices
 from texspark.llm.decontaminate import FOLD
-from texspark.llm.labelled import Adam, best_cut, labelled_sample, remainder, sigmoid
+from texspark.llm.labelled import Adam, batches, best_cut, labelled_sample, remainder, sigmoid
 from texspark.session import read_table, ship_package
 
 FOLDED = np.frombuffer(FOLD, np.uint8)
 #: Words in a window, and from one window's start to the next.
 WINDOW, STRIDE = 48, 36
-#: Size of the recurrent state, of a word's own vector and of its letters' vector; number of letter-triple vectors.
-STATE, WORD, LETTERS, TRIPLES = 8, 8, 8, 4096
+#: A word is read whole and by its first bytes, as insults come with many endings.
+BEGINNINGS = (4, 5, 7)
+#: Size of the recurrent state, of the vector of a word or beginning, and of a letter triple; number of triple vectors.
+STATE, PART, LETTERS, TRIPLES = 8, 4, 8, 4096
+ENTRY = PART * (1 + len(BEGINNINGS)) + LETTERS
+#: Texts of the sample that a word or beginning must stand in to get a vector of its own.
+LEAST_TEXTS = 5
 #: Bounds of the labelled sample that the network is fitted on: texts of each class, and bytes of a text.
-PER_CLASS, MAX_BYTES = 2000, 20_000
+PER_CLASS, MAX_BYTES = 1500, 20_000
+#: Updates in a round at least, however small the sample.
+STEPS = 40
 
 
 class Words:
@@ -31,9 +38,12 @@ class Words:
     def __init__(self, data: np.ndarray, offsets: np.ndarray):
         data = FOLDED[data]
         starts, lengths = wordbytes.spans(data, offsets)
-        codes, self.keys, first = wordbytes.distinct(wordbytes.hashes(data, starts, lengths))
+        codes, whole, first = wordbytes.distinct(wordbytes.hashes(data, starts, lengths))
         letters, self.begins, place = wordbytes.gather(data, starts[first], lengths[first])
         self.lengths = lengths[first]
+        parts = (letters.astype(np.uint64) + np.uint64(1)) * wordbytes.PLACES[place & 63]
+        self.keys = np.stack([whole, *[np.add.reduceat(np.where(place < n, parts, n), self.begins) if len(whole) else whole
+                                       for n in BEGINNINGS]])  # one row for whole words, one for each beginning
         letters = letters.astype(np.int64)
         before, after = np.roll(letters, 1), np.roll(letters, -1)
         before[place == 0] = 0
@@ -45,7 +55,7 @@ class Words:
         self.text = np.repeat(np.arange(len(counts)), windows)
         nth = np.arange(len(self.text)) - np.repeat(np.cumsum(windows) - windows, windows)
         at = (bounds[self.text] + nth * STRIDE)[:, None] + np.arange(WINDOW)
-        padded = np.append(codes, len(self.keys))
+        padded = np.append(codes, len(whole))
         self.windows = padded[np.where(at < bounds[self.text + 1][:, None], at, len(codes))]  # number after the last: no word
 
 
@@ -57,27 +67,27 @@ class Network:
         draw = lambda *shape, scale: (rng.standard_normal(shape) * scale).astype(np.float32)
         self.vocabulary = np.sort(vocabulary)
         self.params = {
-            "words": draw(len(vocabulary) + 1, WORD, scale=0.1), "letters": draw(TRIPLES, LETTERS, scale=0.1),
-            "enter": draw(2, WORD + LETTERS, 3 * STATE, scale=0.3), "bias": np.zeros((2, 1, 3 * STATE), np.float32),
+            "parts": draw(len(vocabulary) + 1, PART, scale=0.1), "letters": draw(TRIPLES, LETTERS, scale=0.1),
+            "enter": draw(2, ENTRY, 3 * STATE, scale=0.3), "bias": np.zeros((2, 1, 3 * STATE), np.float32),
             "again": draw(2, STATE, 3 * STATE, scale=0.3), "heads": draw(2 * STATE, 2, scale=0.3),
             "offset": np.zeros(1, np.float32)}
 
     def known(self, keys: np.ndarray) -> np.ndarray:
-        """Rows of the words' own vectors; row 0 stands for all words outside the vocabulary."""
+        """Rows of the vectors of words and beginnings; row 0 stands for all outside the vocabulary."""
         at = np.searchsorted(self.vocabulary, keys)
         found = self.vocabulary[np.minimum(at, len(self.vocabulary) - 1)] == keys if len(self.vocabulary) else at < 0
         return np.where(found, at + 1, 0)
 
     def vectors(self, words: Words, used: np.ndarray | None = None) -> np.ndarray:
-        """Own vector and mean letter-triple vector of each word, or of the words numbered ``used``."""
+        """Vectors of each word, its beginnings and its letter triples (their mean), or only of the words numbered ``used``."""
         p, keys, lengths, triples, begins = self.params, words.keys, words.lengths, words.triples, words.begins
         if used is not None:
-            keys, lengths = keys[used], lengths[used]
+            keys, lengths = keys[:, used], lengths[used]
             triples, begins, _ = wordbytes.gather(triples, begins[used], lengths)
-        if not len(keys):
-            return np.zeros((0, WORD + LETTERS), np.float32)
+        if not len(lengths):
+            return np.zeros((0, ENTRY), np.float32)
         letters = np.add.reduceat(p["letters"][triples], begins, axis=0) / lengths[:, None]
-        return np.concatenate([p["words"][self.known(keys)], letters.astype(np.float32)], axis=1)
+        return np.concatenate([*p["parts"][self.known(keys)], letters.astype(np.float32)], axis=1)
 
     def _enter(self, vectors: np.ndarray) -> np.ndarray:
         """What each word gives to the gates, for both directions; the last row, for no word, keeps the state."""
@@ -121,7 +131,7 @@ class Network:
     def gradients(self, words: Words, windows: np.ndarray, labels: np.ndarray) -> dict[str, np.ndarray]:
         """Gradients of the mean cross-entropy of some windows of ``words``."""
         p, size, n = self.params, windows.shape[1], len(windows)
-        used, inverse = np.unique(np.append(windows, len(words.keys)), return_inverse=True)
+        used, inverse = np.unique(np.append(windows, len(words.lengths)), return_inverse=True)
         windows, used = inverse[:-1].reshape(windows.shape), used[:-1]
         own = self.vectors(words, used)
         logit, steps, weight, value, pooled = self.forward(self._enter(own), windows, keep=True)
@@ -152,10 +162,11 @@ class Network:
         grads["enter"] = own.T @ entered
         grads["bias"] = entered.sum(axis=1, keepdims=True)
         back = (entered @ p["enter"].transpose(0, 2, 1)).sum(axis=0)
-        np.add.at(grads["words"], self.known(words.keys[used]), back[:, :WORD])
+        for k, keys in enumerate(words.keys[:, used]):
+            np.add.at(grads["parts"], self.known(keys), back[:, k * PART:(k + 1) * PART])
         lengths = words.lengths[used]
         triples, _, _ = wordbytes.gather(words.triples, words.begins[used], lengths)
-        np.add.at(grads["letters"], triples, np.repeat(back[:, WORD:] / lengths[:, None], lengths, axis=0))
+        np.add.at(grads["letters"], triples, np.repeat(back[:, -LETTERS:] / lengths[:, None], lengths, axis=0))
         return grads
 
     def text_logits(self, words: Words, n_texts: int) -> tuple[np.ndarray, np.ndarray]:
@@ -174,13 +185,14 @@ def _highest(values: np.ndarray, text: np.ndarray, n_texts: int) -> tuple[np.nda
     return best, which
 
 
-def fit(texts: list[str], labels: np.ndarray, rounds: int = 4, passes: int = 3, batch: int = 128) -> Network:
+def fit(texts: list[str], labels: np.ndarray, rounds: int = 3, passes: int = 3, batch: int = 128) -> Network:
     """Fit the network on labelled texts.
 
     A toxic text is toxic somewhere, so each text is learnt by one window: at
-    first the one with the word that leans most to label 1, then in every
-    round the one that the network rates highest.  A fifth of the texts only
-    serve to place the threshold.
+    first the one whose words lean most to label 1, then in every round the one
+    that the network rates highest.  Vectors of words start from that lean,
+    which spares the network to find it out by itself.  A fifth of the texts
+    only serves to place the threshold.
     """
     if not 0 < labels.sum() < len(labels):
         network = Network(np.zeros(0, np.uint64))
@@ -189,22 +201,31 @@ def fit(texts: list[str], labels: np.ndarray, rounds: int = 4, passes: int = 3,
         return network
     [(data, offsets)] = text_slices(pa.array(texts), limit=1 << 60)
     words = Words(data, offsets)
-    seen = np.zeros((2, len(words.keys) + 1))
-    pairs = np.unique(np.stack([np.repeat(words.text, WINDOW), words.windows.ravel()]), axis=1)
-    np.add.at(seen, (labels[pairs[0]].astype(int), pairs[1]), 1)
-    seen = seen[:, :-1]
-    network = Network(words.keys[seen.sum(axis=0) >= 5])
-    lean = np.append(np.log((seen[1] + 1) / (labels.sum() + 2)) - np.log((seen[0] + 1) / ((1 - labels).sum() + 2)), -99)
-    _, picked = _highest(lean[words.windows].max(axis=1), words.text, len(texts))
+    leans, known = [], []
+    for keys in words.keys:
+        codes, values, _ = wordbytes.distinct(keys)
+        width = len(values) + 1
+        pairs = np.unique(words.text[:, None] * width + np.append(codes, len(values))[words.windows])
+        seen = np.zeros((2, width))
+        np.add.at(seen, (labels[pairs // width].astype(int), pairs % width), 1)
+        lean = np.log((seen[1] + 1) / (labels.sum() + 2)) - np.log((seen[0] + 1) / ((1 - labels).sum() + 2))
+        lean[(seen.sum(axis=0) < LEAST_TEXTS) | (np.arange(len(lean)) == len(values))] = 0
+        leans.append(lean[codes])
+        known.append(values[lean[:-1] != 0])
+    network = Network(np.unique(np.concatenate(known)))
+    for keys, lean in zip(words.keys, leans):
+        network.params["parts"][network.known(keys), 0] = lean / 2
+    network.params["parts"][0] = 0
+    strong = np.append(np.maximum(0, np.max(leans, axis=0) - 1), 0)
+    _, picked = _highest(strong[words.windows].sum(axis=1), words.text, len(texts))
     rng, adam = np.random.default_rng(3), Adam(network.params, 0.01)
     aside = rng.random(len(texts)) < 0.2
     for turn in range(rounds):
         if turn:
             _, picked = network.text_logits(words, len(texts))
         rows = np.flatnonzero((picked >= 0) & ~aside)
-        for _ in range(passes):
-            for part in np.array_split(rng.permutation(rows), max(1, len(rows) // batch)):
-                adam.update(network.gradients(words, words.windows[picked[part]], labels[part]))
+        for part in batches(rows, batch, passes, STEPS, rng):
+            adam.update(network.gradients(words, words.windows[picked[part]], labels[part]))
     logits, picked = network.text_logits(words, len(texts))
     judged = aside & (picked >= 0) if len(set(labels[aside & (picked >= 0)])) == 2 else picked >= 0
     network.params["offset"] -= np.float32(best_cut(logits[judged], labels[judged], alarm_cost=5))
