@@ -43,7 +43,7 @@ def test_ga_is_seeded_and_never_worsens(spark):
         label = i % 2
         rows.append((f"r{i}", label, float(label * 3 + (i % 5) * 0.1), float(i % 7), 1.0))
     df = spark.createDataFrame(rows, "image_id string, label bigint, signal double, noise double, const double")
-    cfg = selection.GAConfig(population=4, generations=2, trees=5, parallelism=8)
+    cfg = selection.GAConfig(population=4, generations=2, trees=5)
     feats = ["signal", "noise", "const"]
     a = selection.ga_selection(df, feats, cfg)
     b = selection.ga_selection(df, feats, cfg)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from texspark.functions.labels import annotation_value, normalize_label
 from texspark.operators import metrics, store
-from texspark.session import checkpoint_root, read_table, scratch_dir
+from texspark.session import read_table, scratch_dir
 from texspark.sources.bronze import _path_exists
 
 
@@ -47,10 +47,10 @@ def normalize_labels(spark, tables_dir):
 
 
 def latest_image_labels(spark, tables_dir):
-    """The current label table, written over the previous one and returned."""
+    """The current label table, written to a folder of its own and returned."""
     out = store.latest_labels(read_table(spark, tables_dir, "image_labels"))
-    path = f"{checkpoint_root(spark)}/texspark-tables/current_labels"
-    out.write.mode("overwrite").parquet(path)
+    path = scratch_dir(spark, "current-labels")
+    out.write.parquet(path)
     return spark.read.parquet(path)
 
 

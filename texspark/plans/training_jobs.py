@@ -9,15 +9,13 @@ holds feature lists, scores and small metric documents.
 from __future__ import annotations
 
 import datetime as dt
-import hashlib
 import time
 import uuid
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from texspark.operators import forest, metrics, selection, split
-from texspark.session import checkpoint_root, code_fingerprint, read_table, scratch_dir
+from texspark.session import checkpoint_root, read_table, scratch_dir
 from texspark.sources import artifacts
 
 FEATURE_SET_VERSION = "1"
@@ -94,6 +92,7 @@ def run_summary(spark, tables_dir):
     out = row.select("rows", "images", F.lit(n_features).alias("num_features"),
                      F.coalesce("positives", F.lit(0)).alias("positives"),
                      (F.col("rows") - test).alias("num_train"), test.alias("num_test"))
+    out = spark.createDataFrame([out.first()], out.schema)
     run_id = uuid.uuid4().hex
     path = f"{checkpoint_root(spark)}/texspark-tables/run_metrics"
     (out.withColumn("run_id", F.lit(run_id)).withColumn("tables_dir", F.lit(tables_dir))
@@ -115,7 +114,7 @@ def fit_random_forest(spark, tables_dir, trees: int = 100, features: list[str] |
 def cross_validate_accuracy(spark, tables_dir, features: list[str] | None = None, trees: int = 120):
     train, _test = _split_of(spark, tables_dir)
     feats = features or split.feature_columns(train)
-    folded = split.assign_folds(train.select("label", *[c for c in train.columns if c in feats])).cache()
+    folded = split.assign_folds(train.select("label", *[c for c in train.columns if c in feats]))
     res = forest.cross_validate(folded, feats, 3, trees)
     mean = sum(a for _k, _n, a in res) / len(res)
     rows = [(k, n, a) for k, n, a in res] + [(-1, sum(n for _k, n, _a in res), mean)]
@@ -123,26 +122,13 @@ def cross_validate_accuracy(spark, tables_dir, features: list[str] | None = None
 
 
 def ga_selection(spark, tables_dir, cfg: selection.GAConfig | None = None):
-    """Per-generation best masks of the search over the training part.
-
-    The history is written under the shared checkpoint folder, named by the
-    training part's content fingerprint and the settings, and reused.
-    """
+    """Per-generation best masks of the search over the training part."""
     train, _test = _split_of(spark, tables_dir)
-    key = hashlib.sha1("|".join([table_fingerprint(train), repr(cfg or selection.GAConfig()),
-                                 code_fingerprint()]).encode()).hexdigest()[:20]
-    path = f"{checkpoint_root(spark)}/texspark-ga/{key}"
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        pass
     result = selection.ga_selection(train, split.feature_columns(train), cfg)
-    spark.createDataFrame(
+    return spark.createDataFrame(
         [(h["generation"], h["features"], h["num_features"], h["best_fitness"], h["evaluations"])
          for h in result.history],
-        "generation int, features array<string>, num_features int, best_fitness double, evaluations bigint",
-    ).coalesce(1).write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+        "generation int, features array<string>, num_features int, best_fitness double, evaluations bigint")
 
 
 def baseline_selection(spark, tables_dir):
@@ -228,34 +214,10 @@ def gold_run(table: DataFrame, out_dir: str, cfg: selection.GAConfig | None = No
     return {"num_train_rows": train.count(), "num_test_rows": test.count(), "selection": selected, "final": final}
 
 
-def table_fingerprint(df: DataFrame) -> str:
-    """Content identity of a table: schema, row count and an order-free sum of row hashes."""
-    row = df.agg(F.count(F.lit(1)).alias("n"),
-                 F.sum(F.xxhash64(*df.columns).cast("decimal(38,0)")).alias("h")).first()
-    schema = hashlib.sha1(df.schema.json().encode()).hexdigest()[:16]
-    return f"{schema}-{row['n']}-{row['h']}"
-
-
 def trained_gold(spark: SparkSession, tables_dir: str, cfg: selection.GAConfig | None = None) -> tuple[str, dict]:
-    """The gold run of a silver table: its output folder and figures.
-
-    A run's outputs (split tables, selection, metrics, model bundle) are
-    written under the shared checkpoint folder in a folder named by the
-    table's content fingerprint, the search settings and the library
-    version, with a summary document written last.  Jobs that need the
-    trained model reuse a finished run instead of repeating the search.
-    """
-    table = silver(spark, tables_dir)
-    key = hashlib.sha1("|".join([table_fingerprint(table), repr(cfg or selection.GAConfig()),
-                                 code_fingerprint()]).encode()).hexdigest()[:20]
-    out = f"{checkpoint_root(spark)}/texspark-gold/{key}"
-    try:
-        return out, artifacts.read_json_doc(spark, f"{out}/summary")
-    except AnalysisException:
-        pass
-    res = gold_run(table, out, cfg)
-    artifacts.write_json_doc(spark, res, f"{out}/summary")
-    return out, res
+    """Train on a silver table; returns the run's output folder (split, selection, metrics, model bundle) and figures."""
+    out = scratch_dir(spark, "gold")
+    return out, gold_run(silver(spark, tables_dir), out, cfg)
 
 
 def train_evaluate_model(spark, tables_dir, cfg: selection.GAConfig | None = None):
