@@ -120,6 +120,10 @@ def common_span(a: bytes, a_skip: int, b: bytes, b_skip: int, size: int) -> tupl
     if b[end] not in space if end < len(b) else end == b_skip + size + MARGIN:
         while end > b_skip + size and b[end - 1] not in space:
             end -= 1
+    while at < b_skip and b[at] in space:  # white space around the passage keeps its neighbours apart
+        at += 1
+    while end > b_skip + size and b[end - 1] in space:
+        end -= 1
     return (at - b_skip, end - b_skip) if len(b[at:end].split()) >= MIN_WORDS else None
 
 

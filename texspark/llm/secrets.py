@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections import Counter
+from math import log
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,8 +22,9 @@ CANDIDATE, MODEL_KIND = r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}", "random"
 #: Documents that ordinary strings are learnt from.
 SAMPLE_DOCS = 2000
 #: Mean log-likelihood ratio per character from which a string counts as random.
-RANDOM_FROM = 1.0
-CODES = 128
+RANDOM_FROM = 0.5
+#: ASCII codes, characters that the judged strings consist of, and pairs that the fallback counts for.
+CODES, ALPHABET, PRIOR = 128, 66, 5
 
 
 def _spans(text: Column, kind: str, pattern: str, accept) -> Column:
@@ -65,26 +69,25 @@ def labelled_strings(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
 def transition_ratios(samples: DataFrame) -> list[float]:
     """Log-likelihood ratio, random over ordinary, of every pair of neighbouring ASCII characters.
 
-    Both models start from one count for each pair of the 66 characters that
-    strings consist of.  At most ``128 * 128`` counts per model reach the driver.
+    At most ``128 * 128`` counts per model reach the driver.  Where a model has
+    seen little after a character, it falls back on how often the next one
+    occurs at all.
     """
-    letters = F.split("string", "")
+    letters, rest = F.split("string", ""), F.greatest(F.length("string") - 1, F.lit(0))
     pairs = samples.select("random", F.explode(F.arrays_zip(
-        F.slice(letters, 1, F.length("string") - 1).alias("a"), F.slice(letters, 2, F.length("string") - 1).alias("b"))).alias("p"))
-    counts: dict = {}
-    for r in (pairs.groupBy("random", F.ascii("p.a").alias("a"), F.ascii("p.b").alias("b")).count().collect()):
-        if max(r["a"], r["b"]) < CODES:
-            counts[r["random"], r["a"], r["b"]] = r["count"]
-    return _ratios(counts)
-
-
-def _ratios(counts: dict) -> list[float]:
-    from math import log
+        F.slice(letters, F.lit(1), rest).alias("a"), F.slice(letters, F.lit(2), rest).alias("b"))).alias("p"))
+    counts, before, after, total = Counter(), Counter(), Counter(), Counter()
+    for kind, a, b, n in pairs.groupBy("random", F.ascii("p.a"), F.ascii("p.b")).count().collect():
+        if 0 < a < CODES and 0 < b < CODES:
+            counts[kind, a, b] += n
+            before[kind, a] += n
+            after[kind, b] += n
+            total[kind] += n
+
+    def chance(kind: int, a: int, b: int) -> float:
+        alone = (after[kind, b] + 0.5) / (total[kind] + 0.5 * ALPHABET)
+        return (counts[kind, a, b] + PRIOR * alone) / (before[kind, a] + PRIOR)
 
-    totals: dict = {}
-    for (kind, a, _), n in counts.items():
-        totals[kind, a] = totals.get((kind, a), 0) + n
-    chance = lambda kind, a, b: (counts.get((kind, a, b), 0) + 1) / (totals.get((kind, a), 0) + 66)
     return [log(chance(1, a, b) / chance(0, a, b)) for a in range(CODES) for b in range(CODES)]
 
 
