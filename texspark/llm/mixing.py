@@ -96,7 +96,7 @@ def _plan(rows: DataFrame, weights: tuple[float, ...], share: float, most: float
         filled = written(_fill(rows, state), "mix-filling")
         plan = plan.join(filled.select("_source", F.struct("after", "end", "fits").alias(f"filling{k}")), "_source")
         state = filled.select("_source", F.col("rest").alias("budget"), F.col("end").alias("after"))
-    return plan.drop("source")
+    return written(plan.drop("source"), "mix-plan")  # a small file, which Spark sends to all tasks by itself
 
 
 def mix(docs: DataFrame, weights: tuple[float, ...] = (3, 1, 2), share: float = 1.5, most: int = 2, seed: int = 42,
@@ -132,7 +132,7 @@ def mix(docs: DataFrame, weights: tuple[float, ...] = (3, 1, 2), share: float =
     return drawn.join(plan, "_source").select(
         *[F.col(n).alias(c) for c, n in names.items()],
         F.struct(F.col("_size").alias("size"), "source_size", "target",
-                 (F.col("rounds") + taken.cast("long")).alias("copies")).alias("mix"))
+                 F.least(F.col("rounds") + taken.cast("long"), F.lit(most)).alias("copies")).alias("mix"))
 
 
 def mixed_documents(docs: DataFrame, **settings) -> DataFrame:
