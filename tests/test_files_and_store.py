@@ -71,6 +71,41 @@ def test_decode_and_quarantine(spark, listing):
     assert len(long_name) == 1 and rep[long_name[0]]["pixel_sum"] == 150
 
 
+def _encoded(spark, kind):
+    """A patterned colour picture in the given format, made for the test with Java's image writers."""
+    jvm = spark.sparkContext._jvm
+    picture = jvm.java.awt.image.BufferedImage(24, 24, 1)
+    for x in range(24):
+        for y in range(24):
+            picture.setRGB(x, y, (x * 7919 + y * 104729) % (1 << 24))
+    out = jvm.java.io.ByteArrayOutputStream()
+    assert jvm.javax.imageio.ImageIO.write(picture, kind, out)
+    return bytes(out.toByteArray())
+
+
+def test_cut_and_foreign_images_do_not_decode(spark):
+    kinds = ("jpg", "png", "bmp", "tiff")
+    rows = []
+    for kind in kinds:
+        content = _encoded(spark, kind)
+        rows += [(kind, bytearray(content)), (f"half {kind}", bytearray(content[:len(content) // 2]))]
+    rows.append(("gif named.png", bytearray(_encoded(spark, "gif"))))
+    table = spark.createDataFrame(rows, "path string, content binary")
+    with decode.decoded_payloads(table, "path", "content") as decoded:
+        good = {r["path"] for r in decoded.where("decodable").select("path").collect()}
+    assert good == set(kinds)
+
+
+def test_jpeg_with_thumbnail_needs_its_own_end():
+    scan = b"\xff\xda\x00\x03\x01" + b"\x12\xff\x00\x34\xff\xd0\x56"
+    thumbnail = b"\xff\xd8" + scan + b"\xff\xd9"
+    header = b"\xff\xd8\xff\xe1" + (len(thumbnail) + 2).to_bytes(2, "big") + thumbnail
+    assert decode.is_whole_jpeg(header + scan + b"\xff\xd9")
+    assert decode.is_whole_jpeg(header + scan + scan + b"\xff\xd9 more")
+    assert not decode.is_whole_jpeg(header + scan)
+    assert not decode.is_whole_jpeg(header)
+
+
 def test_bronze_second_run_adds_nothing(spark, listing):
     base = tempfile.mkdtemp(prefix="bronze-test-")
     first = bronze.ingest_bronze(listing, ROOT, f"{base}/bronze", f"{base}/status")

@@ -146,44 +146,49 @@ def encode_requests(spark, tables_dir):
 
 def decode_images(spark, tables_dir):
     cf = filesrc.class_files(image_files(spark, tables_dir), COLLECTIONS_ROOT)
-    return decode.decode_report(cf, decode.decode_files(cf))
+    path = scratch_dir(spark, "decoded")
+    with decode.decoded_payloads(cf, "path", "content") as decoded:
+        decode.decode_report(cf, decoded).write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def corrupt_image_quarantine(spark, tables_dir):
     """Class files that do not decode, written to a quarantine table and returned."""
     cf = filesrc.class_files(image_files(spark, tables_dir), COLLECTIONS_ROOT)
-    out = quarantine(cf, decode.decode_files(cf))
     path = scratch_dir(spark, "quarantine")
-    out.write.mode("overwrite").parquet(path)
+    with decode.decoded_payloads(cf, "path", "content") as decoded:
+        quarantine(cf, decoded.where("decodable")).write.parquet(path)
     return spark.read.parquet(path)
 
 
-def quarantine(class_files: DataFrame, decoded: DataFrame) -> DataFrame:
-    """Class files without a decodable frame (empty files are never staged, so they are absent too)."""
-    good = decoded.where(F.col("decodable")).select("path")
-    return (class_files.select("path", "length").join(good, "path", "left_anti")
+def quarantine(class_files: DataFrame, good: DataFrame) -> DataFrame:
+    """Class files whose path is not among the ``good`` ones, with the reason."""
+    return (class_files.select("path", "length").join(good.select("path"), "path", "left_anti")
             .select("path", "length",
                     F.when(F.col("length") == 0, "empty").otherwise("undecodable").alias("reason")))
 
 
-def silver_from_files(files: DataFrame, root: str, staging: str | None = None) -> DataFrame:
-    """The silver table from a file listing: image_id, label and 168 features per decodable image."""
-    cf = filesrc.class_files(files, root)
-    decoded = decode.decode_files(cf, staging).where("decodable")
-    # Id and label are re-derived from the path, so no join back is needed.
-    keyed = (filesrc.with_path_parts(decoded, root)
-             .withColumn("image_id", filesrc.stem_of(F.col("name")))
-             .withColumn("label", filesrc.label_of(F.col("label_dir")).cast("long"))
-             .withColumnRenamed("path", "origin"))
-    return features.extract_features(keyed, "silver", carry=("image_id", "label"))
+def write_silver(files: DataFrame, root: str, path: str) -> DataFrame:
+    """Write the silver table of a file listing and read it back.
+
+    One row per decodable class file: its path as ``origin``, image_id, label
+    and 168 features.
+    """
+    spark = files.sparkSession
+    with decode.decoded_payloads(filesrc.class_files(files, root), "path", "content") as decoded:
+        # Id and label are re-derived from the path, so no join back is needed.
+        keyed = (filesrc.with_path_parts(decoded.where("decodable"), root)
+                 .withColumn("image_id", filesrc.stem_of(F.col("name")))
+                 .withColumn("label", filesrc.label_of(F.col("label_dir")).cast("long"))
+                 .withColumnRenamed("path", "origin"))
+        (features.extract_features(keyed, "silver", carry=("origin", "image_id", "label"))
+         .write.mode("overwrite").parquet(path))
+    return spark.read.parquet(path)
 
 
 def extract_silver_features(spark, tables_dir):
     """Files to the silver table, written to a fresh folder and returned."""
-    out = silver_from_files(image_files(spark, tables_dir), COLLECTIONS_ROOT)
-    path = scratch_dir(spark, "silver")
-    out.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    return write_silver(image_files(spark, tables_dir), COLLECTIONS_ROOT, scratch_dir(spark, "silver")).drop("origin")
 
 
 def ingest_bronze_images(spark, tables_dir):
