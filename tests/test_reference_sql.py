@@ -23,6 +23,9 @@ CASES = [
     ("scoring_summary", log_jobs.scoring_summary, log_jobs.SCORING_SUMMARY_SQL),
     ("daily_scoring_summary", log_jobs.daily_scoring_summary, log_jobs.DAILY_SCORING_SUMMARY_SQL),
     ("stream_scoring_summary", stream_jobs.stream_scoring_summary, log_jobs.DAILY_SCORING_SUMMARY_SQL),
+    ("latency_by_hour", stream_jobs.stream_scoring_latency_by_hour, log_jobs.LATENCY_BY_HOUR_SQL),
+    ("tumor_roc_auc", log_jobs.tumor_roc_auc, log_jobs.TUMOR_ROC_AUC_SQL),
+    ("probability_calibration", log_jobs.probability_calibration, log_jobs.PROBABILITY_CALIBRATION_SQL),
     ("normalize_labels", log_jobs.normalize_labels, log_jobs.NORMALIZE_LABELS_SQL),
     ("latest_image_labels", log_jobs.latest_image_labels, log_jobs.LATEST_IMAGE_LABELS_SQL),
     ("backfill_status_current", log_jobs.backfill_status_current, log_jobs.BACKFILL_STATUS_CURRENT_SQL),

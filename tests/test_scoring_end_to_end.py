@@ -10,14 +10,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from conftest import frames_df
-from texspark.operators import features, forest, scoring
+from texspark.operators import features, forest, scoring, selection
+from texspark.plans import scoring_jobs, stream_jobs, training_jobs
 
 
 def _png(arr):
-    """A lossless PNG of a gray or RGBA array, built for the test."""
+    """A lossless PNG of a gray, RGB or RGBA array, built for the test."""
     arr = np.asarray(arr, dtype=np.uint8)
     h, w = arr.shape[:2]
-    color = 0 if arr.ndim == 2 else 6
+    color = 0 if arr.ndim == 2 else {3: 2, 4: 6}[arr.shape[2]]
     raw = b"".join(b"\x00" + arr[r].tobytes() for r in range(h))
 
     def chunk(kind, data):
@@ -74,3 +75,43 @@ def test_requests_scored_and_failures_isolated(spark, model_and_meta):
     js = {r[0]: json.loads(r[1]) for r in scoring.score_requests(req, model, meta)
           .select("request_id", scoring.response_json()).collect()}
     assert set(js[1]) == {"prediction", "probability"} and set(js[5]) == {"error"}
+
+
+def test_gray_and_rgb_of_one_picture_get_equal_answers(spark, model_and_meta):
+    model, meta = model_and_meta
+    rng = np.random.default_rng(15)
+    rows = []
+    for i in range(6):
+        gray = _image(i % 2, rng)
+        for k, picture in enumerate((gray, np.dstack([gray] * 3))):
+            body = json.dumps({"image_base64": base64.b64encode(_png(picture)).decode()})  # made up for the test
+            rows.append((2 * i + k, body))
+    out = {r["request_id"]: tuple(r)[1:] for r in scoring.score_requests(
+        spark.createDataFrame(rows, "request_id long, body string"), model, meta).collect()}
+    assert all(not out[2 * i][0] and out[2 * i] == out[2 * i + 1] for i in range(6))
+
+
+def test_training_on_image_files_and_scoring_with_the_model(spark, sf001, tmp_path):
+    cfg = selection.GAConfig(population=4, generations=2, trees=5)
+    out, res = training_jobs.trained_on_images(spark, sf001, cfg)
+    assert res["num_test_rows"] == -(-res["silver_rows"] // 5)
+    assert res["num_train_rows"] + res["num_test_rows"] == res["silver_rows"]
+    assert res["class_files"] == res["silver_rows"] + spark.read.parquet(f"{out}/quarantine").count()
+    assert sum(map(sum, res["final"]["confusion_matrix"])) == res["final"]["num_test_samples"]
+    # The stream answers like the batch, also when the table is a folder of part files.
+    requests = spark.read.parquet(f"{sf001}/scoring_requests.parquet")
+    requests.repartition(3).write.parquet(f"{tmp_path}/scoring_requests.parquet")
+    batch = scoring_jobs.score_requests_batch(spark, sf001, f"{out}/model")
+    for folder in (sf001, str(tmp_path)):
+        stream = stream_jobs.score_requests_stream(spark, folder, f"{out}/model")
+        assert sorted(stream.select(*batch.columns).collect()) == sorted(batch.collect())
+    labelled = scoring.request_evaluation(requests, batch).collect()
+    assert sum(r["requests"] for r in labelled) == requests.where("true_label is not null").count()
+    assert all(r["correct"] <= r["requests"] - r["failed"] for r in labelled)
+
+
+def test_training_needs_both_class_folders(spark, sf001, tmp_path):
+    (spark.read.parquet(f"{sf001}/image_files.parquet").where(~F.col("path").contains("/no/"))
+     .write.parquet(f"{tmp_path}/image_files.parquet"))
+    with pytest.raises(ValueError, match="no folder no"):
+        training_jobs.trained_on_images(spark, str(tmp_path))

@@ -1,6 +1,7 @@
 """Split rules, metric golden cases, request parsing and label rules."""
 
 import base64
+import datetime as dt
 import json
 
 import pytest
@@ -69,7 +70,7 @@ def test_latency_summary_golden(spark):
 def test_exact_percentile_per_group_with_hot_group(spark):
     rows = [("hot", float(v)) for v in range(1000)] + [("cold", 5.0), ("cold", 7.0)]
     df = spark.createDataFrame(rows, "g string, v double")
-    got = {r[0]: r[1] for r in metrics.exact_percentile(df, ["g"], "v", 0.95).collect()}
+    got = {r[0]: r[1] for r in metrics.exact_percentiles(df, ["g"], "v", {"p95": 0.95}).collect()}
     assert got["hot"] == pytest.approx(949.05) and got["cold"] == pytest.approx(6.9)
 
 
@@ -149,3 +150,23 @@ def test_encode_requests_round_trip(spark, sf001):
             assert r["error_kind"] is None and r["key_used"] == "image_base64" and bytes(r["payload"]) == content
         else:
             assert r["payload"] is not None and bytes(r["payload"]) == b""
+
+
+def test_auc_counts_pairs_and_halves_ties(spark):
+    scores = [("tumor", 0.9), ("tumor", 0.4), ("no_tumor", 0.4), ("no_tumor", 0.2)]
+    rows = [(i, "d", label, "tumor", p) for i, (label, p) in enumerate(scores)]
+    rows += [rows[0], (10, "one class", "tumor", "no_tumor", 0.7), (11, "d", "tumor", "unsure", 0.1),
+             (12, "d", "tumor", "tumor", float("nan"))]
+    log = spark.createDataFrame(rows, "log_id long, deployment string, true_label string, prediction string, "
+                                      "probability double")
+    got = {r["deployment"]: tuple(r)[1:] for r in metrics.tumor_roc_auc(log).collect()}
+    assert got == {"d": (2, 2, 0.875), "one class": (1, 0, None)}
+
+
+def test_hourly_latency_percentiles(spark):
+    at = dt.datetime(2026, 4, 1, 10, 59, 59, tzinfo=dt.timezone.utc)
+    rows = [(i, "d", at, v) for i, v in enumerate([10.0, 20.0, 30.0, 40.0, 100.0, None])]
+    log = spark.createDataFrame(rows, "log_id long, deployment string, logged_ts timestamp, latency_ms double")
+    r = metrics.hourly_latency(log).first()
+    assert r["lines"] == 6
+    assert (r["p50_ms"], r["p95_ms"], r["p99_ms"]) == pytest.approx((30.0, 88.0, 97.6))

@@ -79,7 +79,7 @@ def test_bronze_stream_restart_stores_each_path_once(spark, sf001):
 
 
 def test_extract_stream_resent_file_lands_once(spark, sf001):
-    from texspark.plans.image_jobs import COLLECTIONS_ROOT, silver_from_files
+    from texspark.plans.image_jobs import COLLECTIONS_ROOT, write_silver
 
     files = spark.read.parquet(os.path.join(sf001, "image_files.parquet"))
     base = tempfile.mkdtemp(prefix="extract-stream-test-")
@@ -90,6 +90,6 @@ def test_extract_stream_resent_file_lands_once(spark, sf001):
     stream = jobs.parquet_stream(spark, src + "/*", files.schema, max_files_per_trigger=1)
     jobs.extract_features_stream(stream, COLLECTIONS_ROOT, f"{base}/silver", f"{base}/ckpt").awaitTermination()
     got = spark.read.parquet(f"{base}/silver").drop("batch_id")
-    want = silver_from_files(files, COLLECTIONS_ROOT)
+    want = write_silver(files, COLLECTIONS_ROOT, f"{base}/whole")
     assert got.count() == want.count()
     assert sorted(r[0] for r in got.select("image_id").collect()) == sorted(r[0] for r in want.select("image_id").collect())

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, functions as F
 
-from texspark.operators.ranking import exact_row_number
+from texspark.operators.ranking import running_sums
 
 UNKNOWN = "unknown"
 
@@ -101,33 +101,31 @@ def classification_report(pred: DataFrame, truth: str = "true_label", predicted:
             .unionByName(summary.select("class", "precision", "recall", "f1", F.col("support").cast("long"))))
 
 
-def exact_percentile(df: DataFrame, group_cols: list[str], value_col: str, q: float,
-                     out_col: str = "percentile") -> DataFrame:
-    """Linearly interpolated percentile of the non-null values of each group.
+def exact_percentiles(df: DataFrame, group_cols: list[str], value_col: str, shares: dict[str, float]) -> DataFrame:
+    """Linearly interpolated percentiles of the non-null values of each group; ``shares`` maps column names to q.
 
     With n sorted values x_0..x_(n-1) and h = q (n - 1), the result is
-    x_floor(h) + (h - floor(h)) (x_ceil(h) - x_floor(h)).  Values are ranked
-    with a range-partitioned sort, so a group holding most rows is still
-    split across tasks; only the two bracketing ranks per group are kept.
+    x_floor(h) + (h - floor(h)) (x_ceil(h) - x_floor(h)).  Equal values are
+    counted before they are sorted, so a common one, such as a timeout, is
+    one row, and a group holding most rows is still split across tasks.
     Groups without values are absent.
     """
-    vals = df.select(*group_cols, F.col(value_col).cast("double").alias("_v")).where(F.col("_v").isNotNull())
-    ranked = exact_row_number(vals, group_cols, ["_v"], "_rank")
-    counts = vals.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_n"))
-    h = F.lit(q) * (F.col("_n") - 1)
-    bounds = counts.select(*group_cols, h.alias("_h"),
-                           (F.floor(h) + 1).alias("_lo"), (F.ceil(h) + 1).alias("_hi"))
-    bounds = bounds.select(*[F.col(g).alias(f"_b_{g}") for g in group_cols], "_h", "_lo", "_hi")
-    cond = [F.col(g).eqNullSafe(F.col(f"_b_{g}")) for g in group_cols]
-    picked = (ranked.join(bounds, cond, "inner")
-              .where((F.col("_rank") == F.col("_lo")) | (F.col("_rank") == F.col("_hi")))
-              .select(*group_cols, "_v", "_rank", "_lo", "_hi", "_h"))
-    agg = picked.groupBy(*group_cols).agg(
-        F.max(F.when(F.col("_rank") == F.col("_lo"), F.col("_v"))).alias("_xlo"),
-        F.max(F.when(F.col("_rank") == F.col("_hi"), F.col("_v"))).alias("_xhi"),
-        F.first("_h").alias("_h"))
-    frac = F.col("_h") - F.floor(F.col("_h"))
-    return agg.select(*group_cols, (F.col("_xlo") + frac * (F.col("_xhi") - F.col("_xlo"))).alias(out_col))
+    counts = (df.select(*group_cols, F.col(value_col).cast("double").alias("_v")).where(F.col("_v").isNotNull())
+              .groupBy(*group_cols, "_v").agg(F.count(F.lit(1)).alias("_n")))
+    ranked = running_sums(counts, group_cols, "_v", ["_n"])
+
+    def value_at(place: Column) -> Column:
+        here = (F.col("_n_before") <= place) & (place < F.col("_n_before") + F.col("_n"))
+        return F.max(F.when(here, F.col("_v")))
+
+    bounds, results = [], []
+    for name, q in shares.items():
+        h = F.lit(q) * (F.col("_n_total") - 1)
+        bounds += [value_at(F.floor(h)).alias(f"_lo_{name}"), value_at(F.ceil(h)).alias(f"_hi_{name}"),
+                   F.max(h - F.floor(h)).alias(f"_part_{name}")]
+        low = F.col(f"_lo_{name}")
+        results.append((low + F.col(f"_part_{name}") * (F.col(f"_hi_{name}") - low)).alias(name))
+    return ranked.groupBy(*group_cols).agg(*bounds).select(*group_cols, *results)
 
 
 def scoring_summary(lines: DataFrame, group_cols: list[str] | None = None) -> DataFrame:
@@ -142,14 +140,14 @@ def scoring_summary(lines: DataFrame, group_cols: list[str] | None = None) -> Da
         F.sum(hit).alias("_correct"),
         F.avg("latency_ms").alias("mean_latency_ms"))
     if group_cols:
-        p95 = exact_percentile(lines, group_cols, "latency_ms", 0.95, "p95_latency_ms")
+        p95 = exact_percentiles(lines, group_cols, "latency_ms", {"p95_latency_ms": 0.95})
         p95 = p95.select(*[F.col(g).alias(f"_p_{g}") for g in group_cols], "p95_latency_ms")
         cond = [F.col(g).eqNullSafe(F.col(f"_p_{g}")) for g in group_cols]
         out = base.join(p95, cond, "left").select(*group_cols, "samples", "_correct",
                                                    "mean_latency_ms", "p95_latency_ms")
     else:
         keyed = lines.withColumn("_all", F.lit(1))
-        p95 = exact_percentile(keyed, ["_all"], "latency_ms", 0.95, "p95_latency_ms")
+        p95 = exact_percentiles(keyed, ["_all"], "latency_ms", {"p95_latency_ms": 0.95})
         # A global aggregate always yields one row, even for an empty log.
         out = (base.withColumn("_all", F.lit(1)).join(p95, "_all", "left")
                .select("samples", "_correct", "mean_latency_ms", "p95_latency_ms"))
@@ -177,3 +175,47 @@ def approx_latency_percentiles(log: DataFrame, relative_rank_error: float = 0.00
             .agg(F.count("latency_ms").alias("lines"), est.alias("_q"))
             .select("deployment", "lines", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p95"),
                     F.col("_q")[2].alias("p99")))
+
+
+def hourly_latency(lines: DataFrame) -> DataFrame:
+    """Lines and exact latency percentiles per deployment and UTC hour; ``lines`` are counted once already."""
+    hour = F.timestamp_micros(F.floor(F.unix_micros("logged_ts") / F.lit(3_600_000_000)) * 3_600_000_000)
+    timed = lines.withColumn("hour", hour)
+    latency = exact_percentiles(timed, ["deployment", "hour"], "latency_ms",
+                                {"p50_ms": 0.5, "p95_ms": 0.95, "p99_ms": 0.99})
+    return (timed.groupBy("deployment", "hour").agg(F.count(F.lit(1)).alias("lines"))
+            .join(latency, ["deployment", "hour"], "left"))
+
+
+def tumor_roc_auc(log: DataFrame) -> DataFrame:
+    """Per deployment, the share of tumor and non-tumor pairs in which the tumor image scores higher.
+
+    Equal scores count one half.  No pair is formed: lines are counted by
+    score, and every score's tumors are set against the non-tumors below it.
+    """
+    classes = ("tumor", "no_tumor")
+    usable = log.where(F.col("true_label").isin(*classes) & F.col("prediction").isin(*classes)
+                       & F.col("probability").isNotNull() & ~F.isnan("probability")).dropDuplicates(["log_id"])
+    score = F.when(F.col("prediction") == "tumor", F.col("probability")).otherwise(1 - F.col("probability"))
+    is_tumor = (F.col("true_label") == "tumor").cast("long")
+    counts = usable.groupBy("deployment", score.alias("score")).agg(
+        F.sum(is_tumor).alias("tumors"), F.sum(1 - is_tumor).alias("non_tumors"))
+    won = F.col("tumors") * (F.col("non_tumors_before") + F.col("non_tumors") / 2)
+    return (running_sums(counts, ["deployment"], "score", ["tumors", "non_tumors"])
+            .groupBy("deployment").agg(F.sum("tumors").alias("tumors"), F.sum("non_tumors").alias("non_tumors"),
+                                       F.sum(won).alias("_won"))
+            .select("deployment", "tumors", "non_tumors",
+                    (F.col("_won") / F.nullif(F.col("tumors").cast("double") * F.col("non_tumors"), F.lit(0.0)))
+                    .alias("auc")))
+
+
+def probability_calibration(log: DataFrame) -> DataFrame:
+    """Mean reported probability and share of right predictions per deployment and tenth of probability."""
+    p = F.col("probability")
+    usable = log.where(F.col("true_label").isNotNull() & F.col("prediction").isNotNull()
+                       & p.between(0.0, 1.0)).dropDuplicates(["log_id"])
+    # The bounds are tenths as doubles, so that 0.3 and its like fall into the band they start.
+    band = sum((p >= F.lit(b / 10)).cast("int") for b in range(1, 10))
+    right = (F.col("prediction") == F.col("true_label")).cast("double")
+    return usable.groupBy("deployment", band.alias("band")).agg(
+        F.count(F.lit(1)).alias("lines"), F.avg("probability").alias("mean_probability"), F.avg(right).alias("accuracy"))

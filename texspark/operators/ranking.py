@@ -40,3 +40,30 @@ def exact_row_number(df: DataFrame, group_cols: list[str], order_cols: list[str]
     joined = ranged.join(off, on=cond, how="inner")
     return (joined.withColumn(out_col, F.col("_before") + F.col("_pos") - F.col("_first") + 1)
             .drop("_pid", "_pos", "_first", "_before", "_opid", *[f"_o_{g}" for g in group_cols]))
+
+
+def running_sums(df: DataFrame, group_cols: list[str], order_col: str, values: list[str]) -> DataFrame:
+    """Add ``<value>_before`` and ``<value>_total``: sums over a group's earlier rows and over all of them.
+
+    ``order_col`` must tell the rows of a group apart.  Rows are split by
+    ranges of group and order, so a group of any size is summed by many
+    tasks; one row per range and group carries the sums from range to range.
+    """
+    spark = df.sparkSession
+    checkpoint_root(spark)
+    ranged = (df.select(*group_cols, order_col, *values)
+              .repartitionByRange(int(spark.conf.get("spark.sql.shuffle.partitions")), *group_cols, order_col)
+              .withColumn("_part", F.spark_partition_id()).checkpoint(eager=True))
+    earlier = Window.partitionBy(*group_cols).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    whole = Window.partitionBy(*group_cols)
+    parts = ranged.groupBy("_part", *group_cols).agg(*[F.sum(v).alias(v) for v in values])
+    offsets = parts.select(
+        F.col("_part").alias("_o_part"), *[F.col(g).alias(f"_o_{g}") for g in group_cols],
+        *[F.coalesce(F.sum(v).over(earlier), F.lit(0)).alias(f"_o_{v}") for v in values],
+        *[F.sum(v).over(whole).alias(f"{v}_total") for v in values])
+    same = [F.col("_part") == F.col("_o_part")] + [F.col(g).eqNullSafe(F.col(f"_o_{g}")) for g in group_cols]
+    here = Window.partitionBy("_part", *group_cols).orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
+    return ranged.join(offsets, same).select(
+        *group_cols, order_col, *values,
+        *[(F.col(f"_o_{v}") + F.coalesce(F.sum(v).over(here), F.lit(0))).alias(f"{v}_before") for v in values],
+        *[f"{v}_total" for v in values])

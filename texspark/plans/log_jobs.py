@@ -40,6 +40,14 @@ def approx_latency_percentiles(spark, tables_dir):
     return metrics.approx_latency_percentiles(scoring_log(spark, tables_dir))
 
 
+def tumor_roc_auc(spark, tables_dir):
+    return metrics.tumor_roc_auc(scoring_log(spark, tables_dir))
+
+
+def probability_calibration(spark, tables_dir):
+    return metrics.probability_calibration(scoring_log(spark, tables_dir))
+
+
 def normalize_labels(spark, tables_dir):
     """Distinct raw label spellings and serving's class name for each."""
     labels = read_table(spark, tables_dir, "image_labels").select("label").where(F.col("label").isNotNull()).distinct()
@@ -268,3 +276,36 @@ FROM inside i LEFT JOIN st ON st.day = i.day
 WHERE coalesce(st.status, 'None') IN ('None', 'Incomplete')
 GROUP BY i.day
 """
+
+TUMOR_ROC_AUC_SQL = """
+WITH u AS (
+  SELECT deployment, true_label = 'tumor' AS tumor,
+         CASE WHEN prediction = 'tumor' THEN probability ELSE 1 - probability END AS score
+  FROM (SELECT * FROM scoring_log QUALIFY row_number() OVER (PARTITION BY log_id) = 1)
+  WHERE true_label IN ('tumor', 'no_tumor') AND prediction IN ('tumor', 'no_tumor')
+    AND probability IS NOT NULL AND NOT isnan(probability)),
+p AS (
+  SELECT a.deployment, avg(CASE WHEN a.score > b.score THEN 1.0 WHEN a.score = b.score THEN 0.5 ELSE 0.0 END) AS auc
+  FROM u a JOIN u b ON a.deployment = b.deployment AND a.tumor AND NOT b.tumor GROUP BY a.deployment)
+SELECT u.deployment, count(*) FILTER (tumor) AS tumors, count(*) FILTER (NOT tumor) AS non_tumors, any_value(p.auc) AS auc
+FROM u LEFT JOIN p ON p.deployment = u.deployment GROUP BY u.deployment
+"""
+
+PROBABILITY_CALIBRATION_SQL = """
+SELECT deployment,
+       CAST(len(list_filter([0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9]::DOUBLE[], lambda x: x <= probability)) AS INTEGER)
+         AS band,
+       count(*) AS lines, avg(probability) AS mean_probability,
+       avg(CASE WHEN prediction = true_label THEN 1.0 ELSE 0.0 END) AS accuracy
+FROM (SELECT * FROM scoring_log QUALIFY row_number() OVER (PARTITION BY log_id) = 1)
+WHERE true_label IS NOT NULL AND prediction IS NOT NULL AND probability BETWEEN 0 AND 1
+GROUP BY ALL
+"""
+
+LATENCY_BY_HOUR_SQL = """
+SELECT deployment, CAST(date_trunc('hour', logged_ts AT TIME ZONE 'UTC') AS TIMESTAMP) AT TIME ZONE 'UTC' AS hour,
+       count(*) AS lines, quantile_cont(latency_ms, 0.5) AS p50_ms, quantile_cont(latency_ms, 0.95) AS p95_ms,
+       quantile_cont(latency_ms, 0.99) AS p99_ms
+FROM (SELECT * FROM scoring_log QUALIFY row_number() OVER (PARTITION BY log_id) = 1)
+GROUP BY ALL
+"""

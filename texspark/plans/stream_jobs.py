@@ -15,10 +15,8 @@ from texspark.sources.bronze import stored_with_candidates
 from texspark.streaming import jobs
 
 
-def _source(spark: SparkSession, tables_dir: str, name: str, max_files: int | None = None):
-    folder = tables_dir.rstrip("/")
-    schema = spark.read.parquet(f"{folder}/{name}.parquet").schema
-    return jobs.parquet_stream(spark, folder, schema, f"{name}.parquet", max_files)
+def _source(spark: SparkSession, tables_dir: str, name: str):
+    return jobs.table_stream(spark, f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
 def stream_ingest_bronze(spark, tables_dir):
@@ -34,7 +32,7 @@ def stream_extract_features(spark, tables_dir):
     q = jobs.extract_features_stream(_source(spark, tables_dir, "image_files"), COLLECTIONS_ROOT,
                                      f"{base}/silver", f"{base}/checkpoint")
     q.awaitTermination()
-    return spark.read.parquet(f"{base}/silver").drop("batch_id")
+    return spark.read.parquet(f"{base}/silver").drop("batch_id", "origin")
 
 
 def score_requests_stream(spark, tables_dir, model_dir: str | None = None):
@@ -53,3 +51,11 @@ def stream_scoring_summary(spark, tables_dir):
     q.awaitTermination()
     return spark.read.parquet(f"{base}/summary").select(
         "deployment", "day", "samples", "accuracy", "mean_latency_ms", "p95_latency_ms")
+
+
+def stream_scoring_latency_by_hour(spark, tables_dir):
+    base = scratch_dir(spark, "latency-stream")
+    q = jobs.hourly_latency_stream(_source(spark, tables_dir, "scoring_log"), f"{base}/lines",
+                                   f"{base}/summary", f"{base}/checkpoint")
+    q.awaitTermination()
+    return spark.read.parquet(f"{base}/summary").drop("day")

@@ -15,8 +15,9 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from texspark.operators import forest, metrics, selection, split
+from texspark.plans import image_jobs
 from texspark.session import checkpoint_root, read_table, scratch_dir
-from texspark.sources import artifacts
+from texspark.sources import artifacts, files
 
 FEATURE_SET_VERSION = "1"
 
@@ -93,10 +94,11 @@ def run_summary(spark, tables_dir):
                      F.coalesce("positives", F.lit(0)).alias("positives"),
                      (F.col("rows") - test).alias("num_train"), test.alias("num_test"))
     out = spark.createDataFrame([out.first()], out.schema)
+    seconds = time.perf_counter() - t0
     run_id = uuid.uuid4().hex
     path = f"{checkpoint_root(spark)}/texspark-tables/run_metrics"
     (out.withColumn("run_id", F.lit(run_id)).withColumn("tables_dir", F.lit(tables_dir))
-     .withColumn("duration_seconds", F.lit(time.perf_counter() - t0))
+     .withColumn("duration_seconds", F.lit(seconds))
      .withColumn("recorded_ts", F.current_timestamp()).write.mode("append").parquet(path))
     return (spark.read.parquet(path).where(F.col("run_id") == run_id)
             .select("rows", "images", "num_features", "positives", "num_train", "num_test"))
@@ -220,6 +222,36 @@ def trained_gold(spark: SparkSession, tables_dir: str, cfg: selection.GAConfig |
     return out, gold_run(silver(spark, tables_dir), out, cfg)
 
 
+def trained_on_images(spark: SparkSession, tables_dir: str,
+                      cfg: selection.GAConfig | None = None) -> tuple[str, dict]:
+    """Train on features of the listed class image files; returns the run's output folder and figures.
+
+    The folder also holds the silver table and the files set aside because
+    they don't decode.  Fails when there is no image or a class has no folder.
+    """
+    listing = image_jobs.image_files(spark, tables_dir)
+    root = image_jobs.COLLECTIONS_ROOT
+    found = {r[0] for r in files.scan_image_folders(listing, root).select("label_dir").distinct().collect()}
+    if missing := sorted(set(files.CLASS_DIRS) - found):
+        raise ValueError(f"no folder {' or '.join(missing)} under {root}")
+    out = scratch_dir(spark, "image-model")
+    features = image_jobs.write_silver(listing, root, f"{out}/silver")
+    images = files.class_files(listing, root)
+    image_jobs.quarantine(images, features.withColumnRenamed("origin", "path")).write.parquet(f"{out}/quarantine")
+    figures = {"class_files": images.count(), "silver_rows": features.count()}
+    return out, figures | gold_run(features.drop("origin"), out, cfg)
+
+
+def image_training_run(spark, tables_dir, cfg: selection.GAConfig | None = None):
+    """From labelled image files to a tested and saved classifier."""
+    _out, res = trained_on_images(spark, tables_dir, cfg)
+    return spark.createDataFrame(
+        [(res["class_files"], res["silver_rows"], res["num_train_rows"], res["num_test_rows"],
+          res["final"]["num_features"], res["final"]["accuracy"])],
+        "class_files bigint, silver_rows bigint, num_train_rows bigint, num_test_rows bigint, num_features int, "
+        "test_accuracy double")
+
+
 def train_evaluate_model(spark, tables_dir, cfg: selection.GAConfig | None = None):
     _out, res = trained_gold(spark, tables_dir, cfg)
     return _final_row(spark, res["final"])

@@ -31,6 +31,17 @@ def parquet_stream(spark: SparkSession, folder: str, schema, file_glob: str | No
     return reader.parquet(folder)
 
 
+def table_stream(spark: SparkSession, path: str) -> DataFrame:
+    """A stream over one Parquet table, be it a single file or a folder of part files."""
+    schema = spark.read.parquet(path).schema
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.getFileStatus(hadoop_path).isDirectory():
+        return parquet_stream(spark, path, schema)
+    folder, name = path.rsplit("/", 1)
+    return parquet_stream(spark, folder, schema, name)
+
+
 def _run(stream: DataFrame, handler, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     writer = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer
@@ -59,7 +70,7 @@ def extract_features_stream(files: DataFrame, root: str, silver_path: str, check
     again lands once); each batch records its paths under its own batch id,
     and a retried batch replaces both its rows and its record.
     """
-    from texspark.plans.image_jobs import silver_from_files
+    from texspark.plans.image_jobs import write_silver
 
     seen_path = seen_path or silver_path.rstrip("/") + "_paths"
 
@@ -69,8 +80,7 @@ def extract_features_stream(files: DataFrame, root: str, silver_path: str, check
         if _path_exists(spark, seen_path):
             seen = spark.read.parquet(seen_path).where(F.col("batch_id") != batch_id).select("path")
             fresh = fresh.join(seen, "path", "left_anti")
-        out = silver_from_files(fresh, root)
-        out.write.mode("overwrite").parquet(f"{silver_path}/batch_id={batch_id}")
+        write_silver(fresh, root, f"{silver_path}/batch_id={batch_id}")
         fresh.select("path").write.mode("overwrite").parquet(f"{seen_path}/batch_id={batch_id}")
 
     return _run(files, handle, checkpoint, available_now)
@@ -91,9 +101,9 @@ def score_requests_stream(requests: DataFrame, model: PipelineModel, meta: dict,
 
 # ------------------------------------------------------------ log summary
 
-def scoring_summary_stream(log: DataFrame, lines_path: str, summary_path: str, checkpoint: str,
-                           available_now: bool = True) -> StreamingQuery:
-    """Keep the per-deployment daily summary current while log lines arrive, late or repeated.
+def _daily_stream(log: DataFrame, lines_path: str, summary_path: str, checkpoint: str, summarise,
+                  available_now: bool) -> StreamingQuery:
+    """Keep ``summarise(lines)``, which returns rows with their ``day``, current while log lines arrive.
 
     Each batch adds its unseen ``log_id`` lines to a line store partitioned
     by day (a repeated line has the same day, so only those partitions are
@@ -117,10 +127,24 @@ def scoring_summary_stream(log: DataFrame, lines_path: str, summary_path: str, c
             fresh = new
         fresh.write.mode("append").partitionBy("day").parquet(lines_path)
         touched = spark.read.parquet(lines_path).where(F.col("day").isin(days))
-        lines = metrics.log_lines(touched)
-        summary = metrics.scoring_summary(lines, ["deployment", "day"])
-        (summary.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        (summarise(touched).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("day").parquet(summary_path))
         new.unpersist()
 
     return _run(log, handle, checkpoint, available_now)
+
+
+def scoring_summary_stream(log: DataFrame, lines_path: str, summary_path: str, checkpoint: str,
+                           available_now: bool = True) -> StreamingQuery:
+    """Samples, accuracy and latency per deployment and day, kept current (see ``_daily_stream``)."""
+    return _daily_stream(log, lines_path, summary_path, checkpoint,
+                         lambda lines: metrics.scoring_summary(metrics.log_lines(lines), ["deployment", "day"]),
+                         available_now)
+
+
+def hourly_latency_stream(log: DataFrame, lines_path: str, summary_path: str, checkpoint: str,
+                          available_now: bool = True) -> StreamingQuery:
+    """Latency percentiles per deployment and hour, kept current (see ``_daily_stream``)."""
+    return _daily_stream(log, lines_path, summary_path, checkpoint,
+                         lambda lines: metrics.hourly_latency(lines).withColumn("day", metrics.utc_day(F.col("hour"))),
+                         available_now)
