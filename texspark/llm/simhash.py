@@ -156,8 +156,10 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     """Group documents whose fingerprints are linked, directly or through others, at ``max_distance`` bits or fewer.
 
     Returns one row per document: ``id_col``, ``row_key`` (of id and text),
-    ``fp`` and ``component_id``, the smallest id in the group.  Null ids take
-    part but name a group only if it has no other id (then null).  Texts
+    ``fp``, ``root``, the fingerprint that stands for the group, and
+    ``component_id``, the smallest id in the group.  Null ids take part but
+    name a group only if it has no other id (then null), so only ``root`` tells
+    groups apart if ids are missing or stand on several texts.  Texts
     without words share fingerprint 0.  Repeated rows share a result; an empty
     table gives an empty one.  Other columns of ``docs`` are not read.
     """
@@ -168,20 +170,19 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     roots = connected_components(close_links(distinct.select("fp"), max_distance)).withColumnRenamed("node", "fp")
     named = distinct.join(roots, "fp", "left").withColumn("root", F.coalesce("root", "fp"))
     groups = named.groupBy("root").agg(F.min("low").alias("component_id"))
-    member = named.join(groups, "root").select("fp", "component_id")
-    return own.join(member, "fp").select(F.col("id").alias(id_col), "row_key", "fp", "component_id")
+    member = named.join(groups, "root").select("fp", "root", "component_id")
+    return own.join(member, "fp").select(F.col("id").alias(id_col), "row_key", "fp", "root", "component_id")
 
 
 def keep_one_per_group(docs: DataFrame, **settings) -> DataFrame:
     """The documents without those that are near duplicates of one with a smaller id; columns as in ``docs``.
 
-    Of repeated rows one stays, and so does one row of a group that has no id.
+    Of repeated rows one stays, and so does one row of every group that has no id.
     """
     id_col, text_col = settings.get("id_col", "doc_id"), settings.get("text_col", "text")
     groups = near_duplicates(docs, **settings)
     best = (groups.filter(F.col(id_col).eqNullSafe(F.col("component_id")))
-            .groupBy("component_id", "fp").agg(F.min("row_key").alias("row_key"))
-            .groupBy("component_id").agg(F.min("row_key").alias("_kept_key")).select("_kept_key"))
+            .groupBy("root").agg(F.min("row_key").alias("_kept_key")).select("_kept_key"))
     kept = docs.withColumn("_own_key", row_key(F.col(id_col), F.col(text_col))).join(
         best, F.col("_own_key") == F.col("_kept_key"))
     return kept.dropDuplicates(["_own_key"]).select(*[F.col(f"`{c}`") for c in docs.columns])
