@@ -32,14 +32,22 @@ tbody td tfoot th thead title tr ul""".split())
 #: Tags that hold other blocks; what they are says something about all text inside.
 HOLDERS = frozenset("""article aside body details dialog div dl fieldset figure footer form header main menu nav ol section table
 ul""".split())
-#: Tags whose text is never read.
-SILENT = frozenset("audio canvas head iframe math noscript object script style svg template textarea video".split())
+#: Tags whose text is never read. The head is not among them, as its end tag may be missing; only its title has text.
+SILENT = frozenset("audio canvas iframe math noscript object script style svg template textarea title video".split())
 CHROME_TAGS = frozenset("aside button dialog footer form label menu nav select".split())
 CHROME_ROLES = frozenset("alert banner complementary contentinfo dialog form menu menubar navigation search".split())
-CHROME_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|gdpr|notices?|alert|popup|modal|overlay|comments?|"
-    r"disqus|repl(?:y|ies)|respond|sidebar|side|widget\w*|menu\w*|nav\w*|breadcrumbs?|footer|masthead|toolbar|share|sharing|social|"
-    r"related|recommend\w*|newsletter|subscribe|signup|login|search|pagination|pager|skip)(?:$|[\s_-])", re.I)
+#: Names of reader comments; a post may also carry them as a topic or say whether it can be commented on.
+COMMENT_NAMES = re.compile(
+    r"(?:^|[\s_-])(?<!\btag-)(?<!\bcategory-)(?:comments?(?!-(?:open|closed|on|off)\b)|disqus|repl(?:y|ies)|respond)(?:$|[\s_-])", re.I)
+#: Names of page parts that a wrapper around the whole page may carry as well, as in "page has-sidebar".
+LAYOUT_NAMES = re.compile(
+    r"(?:^|[\s_-])(?:banner|sidebar|side|widget\w*|menu\w*|nav\w*|breadcrumbs?|footer|masthead|toolbar|social|search)(?:$|[\s_-])", re.I)
+NOTICE_NAMES = re.compile(
+    r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|cookies?|consent|gdpr|notices?|alert|popup|modal|overlay|share|sharing|"
+    r"related|recommend\w*|newsletter|subscribe|signup|login|pagination|pager|skip)(?:$|[\s_-])", re.I)
+#: What an element's tag, role and names say: nothing; page furniture unless it holds most of the page's text, or most of
+#: the text in its articles and main part; the same for articles and main part only; furniture in any case.
+PLAIN, LAYOUT, NOTICE, CHROME = range(4)
 WHITE = re.compile(r"\s+")
 WORD = re.compile(r"\w+")
 
@@ -54,14 +62,55 @@ class Block:
     heading: bool
 
 
+def _mark(tag: str, attrs: dict, in_article: bool) -> int:
+    names = f"{attrs.get('class') or ''} {attrs.get('id') or ''}"
+    role = (attrs.get("role") or "").lower()
+    if tag in ("body", "main"):
+        return PLAIN
+    if tag == "article":  # reader comments are often articles of their own
+        return CHROME if COMMENT_NAMES.search(names) else PLAIN
+    if (tag in CHROME_TAGS and tag != "form" or tag == "header" and not in_article or role in CHROME_ROLES and role != "form"
+            or COMMENT_NAMES.search(names)):
+        return CHROME
+    if NOTICE_NAMES.search(names):
+        return NOTICE
+    return LAYOUT if tag == "form" or role == "form" or LAYOUT_NAMES.search(names) else PLAIN
+
+
+def furniture(blocks: list[Block], elements: list[tuple[int, int]]) -> list[bool]:
+    """Which elements are page furniture, by their own mark or one around them.
+
+    A form or a named wrapper may enclose the whole page, so such marks only
+    count on elements that hold the smaller part of the text outside links.
+    """
+    fixed = []
+    for around, mark in elements:
+        fixed.append(mark == CHROME or bool(fixed) and fixed[around])
+    text, core = [0] * len(elements), [0] * len(elements)
+    for b in blocks:
+        if not fixed[b.holder]:
+            size = max(0, len(b.text) - b.linked)
+            text[b.holder] += size
+            core[b.holder] += size * b.article
+    for k in range(len(elements) - 1, 0, -1):  # elements are numbered after those around them
+        text[elements[k][0]] += text[k]
+        core[elements[k][0]] += core[k]
+    found = []
+    for k, (around, mark) in enumerate(elements):
+        most = 2 * core[k] > core[0] or mark == LAYOUT and 2 * text[k] > text[0]
+        found.append(fixed[k] or mark != PLAIN and not most or bool(found) and found[around])
+    return found
+
+
 class _Blocks(HTMLParser):
     """Cuts a page into blocks. Unclosed and misplaced tags are tolerated: an end tag closes the nearest open one."""
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.blocks: list[Block] = []
-        self.open: list[tuple[str, int, bool, bool]] = [("", 0, False, False)]
-        self.count = self.links = self.linked = 0
+        self.open: list[tuple[str, int, bool]] = [("", 0, False)]
+        self.elements: list[tuple[int, int]] = [(0, PLAIN)]  # number of the element around it, and its mark
+        self.links = self.linked = 0
         self.silent: str | None = None
         self.chrome_inline: list[str] = []
         self.text: list[str] = []
@@ -70,11 +119,13 @@ class _Blocks(HTMLParser):
     def flush(self) -> None:
         text = WHITE.sub(" ", "".join(self.text)).strip()
         if text:
-            _, number, chrome, article = self.open[-1]
-            self.blocks.append(Block(text, self.linked, number, chrome, article, self.heading))
+            _, number, article = self.open[-1]
+            self.blocks.append(Block(text, self.linked, number, False, article, self.heading))
         self.text, self.linked = [], 0
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
+        if self.silent == "title" and tag == "body":
+            self.silent = None
         if self.silent:
             return
         if tag in SILENT:
@@ -89,22 +140,15 @@ class _Blocks(HTMLParser):
         elif tag == "a":
             self.links = 1
         if tag in HOLDERS or tag in CHROME_TAGS:
-            _, _, chrome, article = self.open[-1]
-            named = dict(attrs)
-            names = f"{named.get('class') or ''} {named.get('id') or ''}"
-            if tag not in ("body", "article", "main"):
-                chrome = (chrome or tag in CHROME_TAGS or tag == "header" and not article
-                          or (named.get("role") or "").lower() in CHROME_ROLES or bool(CHROME_NAMES.search(names)))
-            elif CHROME_NAMES.search(names) and tag == "article":
-                chrome = True  # reader comments are often articles of their own
-            self.count += 1
+            _, around, article = self.open[-1]
             if tag not in BLOCK_TAGS:
                 self.flush()
-            self.open.append((tag, self.count, chrome, article or tag in ("article", "main")))
+            self.elements.append((around, _mark(tag, dict(attrs), article)))
+            self.open.append((tag, len(self.elements) - 1, article or tag in ("article", "main")))
 
     def handle_endtag(self, tag: str) -> None:
         if self.silent:
-            if tag == self.silent:
+            if tag == self.silent or self.silent == "title" and tag == "head":
                 self.silent = None
             return
         if tag in BLOCK_TAGS or tag in CHROME_TAGS:
@@ -129,6 +173,9 @@ def blocks_of(html: str) -> list[Block]:
     parser.feed(html)
     parser.close()
     parser.flush()
+    chrome = furniture(parser.blocks, parser.elements)
+    for block in parser.blocks:
+        block.chrome = chrome[block.holder]
     return parser.blocks
 
 
