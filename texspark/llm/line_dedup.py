@@ -1,4 +1,4 @@
-"""Removing passages of several lines that repeat across a corpus, found by content-defined chunks."""
+"""Removing longer passages that repeat across a corpus, found by content-defined chunks."""
 
 from __future__ import annotations
 
@@ -14,14 +14,15 @@ from texspark.llm.common import numbered_columns, row_key, text_slices, written
 from texspark.llm.quality import SPACE
 from texspark.session import read_table, ship_package
 
-#: A long line is wrapped after words whose hash ends in so many zero bits, so equal passages wrap alike.
-WRAP_BITS = 2
-#: A chunk ends where the rolling hash of the last two lines ends in so many zero bits, but holds two lines at least.
-CHUNK_BITS = 2
-#: Bytes on either side of a repeated run of chunks that are compared as well, as passages rarely end with a chunk.
-MARGIN = 400
 #: Repeated passages of fewer words stay.
 MIN_WORDS = 30
+#: Words in a chunk, and of how many chunks that begin at neighbouring words one at least is looked up.  Any passage of 50
+#: words holds one of the long chunks, which are repeated passages wherever they occur twice; short ones find shorter passages.
+CHUNKS = ((MIN_WORDS, 21), (15, 40))
+#: Bytes on either side of a repeated run of chunks that are compared as well, as passages rarely end with a chunk.
+MARGIN = 400
+#: Ranks after all others, for places where no chunk begins.
+OUTSIDE = np.uint64(1 << 63)
 SPAN = "array<struct<start: int, end: int, hash: long>>"
 RUNS = "array<struct<start: int, end: int, first_key: long, first_start: int>>"
 PIECES = "array<struct<start: int, end: int, skip: int, bytes: binary>>"
@@ -30,33 +31,53 @@ WITHOUT = "struct<text: string, removed_bytes: long>"
 
 
 def chunks_of(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Chunks of texts that lie one after another: text number, first byte and end in the text, and hash."""
+    """Chosen chunks of texts that lie one after another: text number, first byte and end in the text, and hash.
+
+    A chunk is a number of words with the white space between them.  Of
+    neighbouring chunks the one with the smallest hash is chosen, so equal
+    passages choose alike, whatever stands around them.
+    """
     starts, lengths = wordbytes.spans(SPACE[data], offsets)
     if not len(starts):
         return (np.zeros(0, np.int64),) * 4
-    words, ends = wordbytes.hashes(data, starts, lengths), starts + lengths
+    ends = starts + lengths
     text = np.searchsorted(offsets, starts, "right") - 1
-    last_word = np.append(text[1:] != text[:-1], True)
-    breaks = np.cumsum(np.append(data == 10, False))
-    new_line = np.append(breaks[starts[1:]] != breaks[ends[:-1]], True)
-    line_end = np.flatnonzero((words >> np.uint64(64 - WRAP_BITS) == 0) | new_line | last_word)
-    line_start = np.append(0, line_end[:-1] + 1)
-    place = np.arange(len(words)) - np.repeat(line_start, line_end - line_start + 1)
-    line = np.add.reduceat(words * wordbytes.PLACES[place & 63], line_start)
-    line_text, text_end = text[line_end], last_word[line_end]
-    rolling = line * wordbytes.PLACES[0]
-    rolling[1:] += line[:-1] * wordbytes.PLACES[1]
-    cut = rolling >> np.uint64(64 - CHUNK_BITS) == 0
-    cut[np.append(True, text_end[:-1])] = False  # a first line has no line before it
-    cut[1:] &= ~cut[:-1]
-    chunk_end = np.flatnonzero(cut | text_end)
-    chunk_start = np.append(0, chunk_end[:-1] + 1)
-    nth = np.arange(len(line)) - np.repeat(chunk_start, chunk_end - chunk_start + 1)
-    chunk = np.add.reduceat(line * wordbytes.PLACES[(nth + 7) & 63], chunk_start)
-    several = chunk_end > chunk_start
-    owner = line_text[chunk_end][several]
-    return (owner, starts[line_start[chunk_start]][several] - offsets[owner], ends[line_end[chunk_end]][several] - offsets[owner],
-            chunk[several].view(np.int64))
+    words = _mixed(wordbytes.hashes(data, starts, lengths))
+    gaps = wordbytes.hashes(data, ends[:-1], np.maximum(1, starts[1:] - ends[:-1]))  # no chunk goes over texts that touch
+    joined = _mixed(words[:-1] + gaps * wordbytes.PLACES[1])
+    found = []
+    for size, choice in CHUNKS:
+        n = max(0, len(starts) - size + 1)
+        chunk = words[size - 1:] * wordbytes.PLACES[size]
+        for k in range(size - 1 if n else 0):
+            chunk += joined[k:k + n] * wordbytes.PLACES[k + size + 1]
+        chunk = _mixed(chunk)
+        whole = text[:n] == text[size - 1:]
+        at = np.flatnonzero(whole & _least_of_neighbours(np.where(whole, chunk >> np.uint64(1), OUTSIDE), choice))
+        found.append((text[at], starts[at], ends[at + size - 1], chunk[at].view(np.int64)))
+    owner, start, end, chunk = map(np.concatenate, zip(*found))
+    order = np.argsort(owner, kind="stable")
+    owner = owner[order]
+    return owner, start[order] - offsets[owner], end[order] - offsets[owner], chunk[order]
+
+
+def _least_of_neighbours(ranks: np.ndarray, choice: int) -> np.ndarray:
+    """Whether each rank is the least of any ``choice`` neighbours that it is among."""
+    edge = np.full(choice - 1, OUTSIDE)
+    padded = np.concatenate([edge, ranks, edge])
+    least = padded[:len(ranks) + choice - 1].copy()
+    for k in range(1, choice):
+        np.minimum(least, padded[k:k + len(least)], out=least)
+    highest = least[:len(ranks)].copy()
+    for k in range(1, choice):
+        np.maximum(highest, least[k:k + len(ranks)], out=highest)
+    return ranks == highest
+
+
+def _mixed(hashes: np.ndarray) -> np.ndarray:
+    """Hashes whose high and low bits all depend on all bits."""
+    hashes = (hashes ^ (hashes >> np.uint64(32))) * wordbytes.PLACES[0]
+    return hashes ^ (hashes >> np.uint64(29))
 
 
 def _chunks(text: Column) -> Column:
@@ -76,16 +97,18 @@ def _chunks(text: Column) -> Column:
 
 
 def _runs(matches: pa.Array) -> pa.Array:
-    """Join neighbouring chunks that follow each other in the earlier text as well."""
+    """Join overlapping chunks that overlap alike in the earlier text as well."""
     out = []
     for row in matches.to_pylist():
         runs: list[dict] = []
+        latest: dict[tuple[int, int], dict] = {}
         for m in sorted(row, key=lambda m: m["start"]):
-            last = runs[-1] if runs else None
-            if (last and last["first_key"] == m["first_key"] and last["start"] - last["first_start"] == m["start"] - m["first_start"]
-                    and m["start"] - last["end"] <= MARGIN):
-                last["end"] = m["end"]
+            shift = m["first_key"], m["start"] - m["first_start"]
+            last = latest.get(shift)
+            if last and m["start"] <= last["end"]:
+                last["end"] = max(last["end"], m["end"])
             else:
+                latest[shift] = m
                 runs.append(m)
         out.append(runs)
     return pa.array(out, pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32()), ("first_key", pa.int64()),
@@ -153,14 +176,14 @@ def _without(texts: pa.Array, spans: pa.Array) -> pa.Array:
 def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Cut passages out of texts that stand in an earlier text, too; all documents and columns stay.
 
-    Lines are hashed, long ones being wrapped at content-defined words; a
-    rolling hash over line hashes ends the chunks.  Text put in before a
-    passage so moves no boundary inside it.  A chunk that occurs more than once
-    counts as repeated everywhere but at its first place (smallest id, then
-    earliest in the text).  Runs of such chunks are compared byte by byte with
-    the first place and grown over equal bytes next to them, and go if they
-    have at least ``MIN_WORDS`` words.  As every removed passage equals one at
-    an earlier place, its first copy always stays.
+    Chunks of words are chosen by their content, so text put in before a
+    passage changes no choice inside it.  A chunk that occurs more
+    than once counts as repeated everywhere but at its first place (smallest
+    id, then earliest in the text).  Runs of such chunks are compared byte by
+    byte with the first place and grown over equal bytes next to them.  As
+    every removed passage equals one at an earlier place, its first copy always
+    stays.  Every repeated passage of 50 words is found, and most of those of
+    ``MIN_WORDS`` to 49.
 
     Adds ``removed_bytes``, replacing a column of that name.  Null texts become
     empty; repeated rows, which share all values, share the result as well.
