@@ -17,8 +17,8 @@ from texspark.llm.labelled import Adam, batches, best_cut, labelled_sample, rema
 from texspark.session import read_table, ship_package
 
 FOLDED = np.frombuffer(FOLD, np.uint8)
-#: Words in a window, and from one window's start to the next.
-WINDOW, STRIDE = 48, 36
+#: Words in a window, and from one window's start to the next; any passage of 31 words lies whole in one window.
+WINDOW, STRIDE = 48, 18
 #: A word is read whole and by its first bytes, as insults come with many endings.
 BEGINNINGS = (4, 5, 7)
 #: Size of the recurrent state, of the vector of a word or beginning, and of a letter triple; number of triple vectors.
