@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
+import xxhash
 
 #: One odd multiplier for each place in a word; places repeat after 64 bytes.
 PLACES = np.random.default_rng(7).integers(0, 1 << 63, 64, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -36,6 +37,14 @@ def hashes(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndar
     return np.add.reduceat((letters.astype(np.uint64) + np.uint64(1)) * PLACES[place & 63], begins)
 
 
+def exact_hashes(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each word that tells words of any length apart, also where letters swap places 64 bytes apart."""
+    found = hashes(data, starts, lengths)
+    for k in np.flatnonzero(lengths > len(PLACES)).tolist():
+        found[k] = xxhash.xxh64_intdigest(data[starts[k]:starts[k] + lengths[k]].tobytes())
+    return found
+
+
 def distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Each key's number, the distinct keys by number, and where each is first seen."""
     codes, values = pd.factorize(keys)
