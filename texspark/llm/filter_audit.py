@@ -96,11 +96,12 @@ def audit(failed: DataFrame, labels: DataFrame) -> DataFrame:
         for step, k in enumerate(order, 1):
             steps.append(("".join(FILTERS[j] for j in order), step, 1 << k, earlier))
             earlier |= 1 << k
-    steps = F.broadcast(failed.sparkSession.createDataFrame(steps, "filter_order string, step int, own int, earlier int"))
+    steps = (failed.sparkSession.createDataFrame(steps, "filter_order string, step int, own int, earlier int")
+             .withColumn("failed", F.explode(F.sequence(F.lit(0), F.lit((1 << len(FILTERS)) - 1)))))
     fails, left = F.col("failed").bitwiseAND(F.col("own")) != 0, F.col("failed").bitwiseAND(F.col("earlier")) == 0
     total = lambda which, value="n": F.sum(F.when(which, F.col(value)).otherwise(F.lit(0))).cast("long")
     orders = 120 / F.bit_count("failed")  # in so many orders a filter is the first of those that a document fails
-    return (counts.join(steps, F.col("own") > 0).groupBy("part", "filter_order", "step").agg(
+    return (counts.join(F.broadcast(steps), "failed").groupBy("part", "filter_order", "step").agg(
         total(left & ~fails).alias("kept"), total(left & fails).alias("removed"), total(~left & fails).alias("redundant"),
         total(F.col("failed") == F.col("own")).alias("unique_fails"), total(left & fails, "good").alias("good_lost"),
         total(left & fails, "toxic").alias("toxic_lost"),

@@ -41,7 +41,7 @@ def save_array(uri: str, array: np.ndarray) -> None:
         fs.move(part, path)
 
 
-@lru_cache(256)
+@lru_cache(4096)
 def load_array(uri: str) -> np.ndarray:
     """Map a saved array; one in a store that can't be mapped is read."""
     fs, path = pafs.FileSystem.from_uri(uri)
@@ -56,6 +56,16 @@ def parts_for(texts: DataFrame, text_col: str = "text") -> int:
     return 1 + (texts.agg(F.sum(F.octet_length(text_col))).first()[0] or 0) // PART_BYTES
 
 
+def packed(numbers: np.ndarray) -> bytes:
+    """Unsigned numbers in as few bytes each as the largest one needs, after that width."""
+    small = numbers.astype(np.min_scalar_type(int(numbers.max(initial=0))))
+    return bytes([small.itemsize]) + small.tobytes()
+
+
+def unpacked(data: bytes) -> np.ndarray:
+    return np.frombuffer(data, f"u{data[0]}", offset=1).astype(np.uint64)
+
+
 def merged(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Distinct keys in order and the sums of their counts."""
     order = np.argsort(keys)
@@ -86,7 +96,7 @@ def count_keys(texts: DataFrame, keys_of: Callable[[np.ndarray, np.ndarray], tup
             rows: list[tuple] = []
             for a, b in zip(first, [*first[1:], len(parts)]):
                 own, n = np.unique(keys[a:b], return_counts=True)
-                rows.append((int(parts[a]), own.tobytes(), n.astype(np.uint32).tobytes()))
+                rows.append((int(parts[a]), packed(np.diff(own, prepend=own.dtype.type(0))), packed(n)))
             return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), (pa.int64(), pa.binary(), pa.binary()))],
                                               ["part", "keys", "counts"])
 
@@ -102,10 +112,9 @@ def count_keys(texts: DataFrame, keys_of: Callable[[np.ndarray, np.ndarray], tup
             yield blocks()
 
     def merge(key: tuple[pa.Scalar, ...], blocks: pa.Table) -> pa.Table:
-        keys, counts = (np.concatenate([np.frombuffer(x.as_buffer(), t) for x in blocks.column(c)])
-                        for c, t in (("keys", np.uint64), ("counts", np.uint32)))
-        row = save(key[0].as_py(), *merged(keys, counts.astype(np.int64)))
-        return pa.Table.from_pylist([row])
+        keys = np.concatenate([np.cumsum(unpacked(x), dtype=np.uint64) for x in blocks.column("keys").to_pylist()])
+        counts = np.concatenate([unpacked(x) for x in blocks.column("counts").to_pylist()]).astype(np.int64)
+        return pa.Table.from_pylist([save(key[0].as_py(), *merged(keys, counts))])
 
     return (texts.select(text_col).mapInArrow(count, "part long, keys binary, counts binary")
             .groupBy("part").applyInArrow(merge, schema).collect())
