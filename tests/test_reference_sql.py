@@ -37,6 +37,9 @@ CASES = [
     ("run_summary", training_jobs.run_summary, training_jobs.RUN_SUMMARY_SQL),
     ("feature_columns", training_jobs.feature_columns, training_jobs.FEATURE_COLUMNS_SQL),
     ("variance_threshold", training_jobs.variance_threshold, training_jobs.VARIANCE_THRESHOLD_SQL),
+    ("feature_correlations", training_jobs.feature_correlations, training_jobs.FEATURE_CORRELATIONS_SQL),
+    ("clean_silver_table", training_jobs.clean_silver_table, training_jobs.CLEAN_SILVER_TABLE_SQL),
+    ("feature_drift_by_month", log_jobs.feature_drift_by_month, log_jobs.FEATURE_DRIFT_BY_MONTH_SQL),
     ("assemble_features", training_jobs.assemble_features, training_jobs.ASSEMBLE_FEATURES_SQL),
 ]
 

@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from texspark.functions.labels import annotation_value, normalize_label
-from texspark.operators import metrics, store
+from texspark.operators import drift, metrics, store
 from texspark.session import read_table, scratch_dir
 from texspark.sources.bronze import _path_exists
 
@@ -73,6 +73,13 @@ def conform_feature_set(spark, tables_dir):
     return store.conform_report(src)
 
 
+def feature_drift_by_month(spark, tables_dir, baseline: dt.date = dt.date(2026, 3, 1)):
+    """How far every store feature has moved since the baseline month, to tell when to train again."""
+    snapshots = read_table(spark, tables_dir, "store_snapshots")
+    features = [c for c in snapshots.columns if c not in ("image_id", "event_ts", "created_ts")]
+    return drift.monthly_drift(snapshots, features, "event_ts", baseline)
+
+
 def run_backfill(snapshots: DataFrame, runs: DataFrame, now: dt.datetime, store_path: str, status_path: str,
                  spec: store.FeatureSetSpec = store.FeatureSetSpec()) -> DataFrame:
     """Materialise eligible days into ``store_path`` (partitioned by day) and record their status.
@@ -309,3 +316,20 @@ SELECT deployment, CAST(date_trunc('hour', logged_ts AT TIME ZONE 'UTC') AS TIME
 FROM (SELECT * FROM scoring_log QUALIFY row_number() OVER (PARTITION BY log_id) = 1)
 GROUP BY ALL
 """
+
+FEATURE_DRIFT_BY_MONTH_SQL = """
+WITH rows AS (SELECT DISTINCT * FROM store_snapshots),
+cells AS (FROM (SELECT CAST(date_trunc('month', event_ts) AS DATE) AS month, * EXCLUDE (image_id, event_ts, created_ts) FROM rows)
+          UNPIVOT INCLUDE NULLS (value FOR feature IN (COLUMNS(* EXCLUDE (month))))),
+months AS (SELECT DISTINCT feature, month FROM cells WHERE month <> DATE '2026-03-01'),
+v AS (SELECT feature, month, value FROM cells WHERE value IS NOT NULL AND NOT isnan(value)),
+pooled AS (SELECT m.feature, m.month, v.value, v.month = m.month AS own
+         FROM months m JOIN v ON v.feature = m.feature AND (v.month = m.month OR v.month = DATE '2026-03-01')),
+steps AS (SELECT feature, month, value, count(*) FILTER (NOT own) AS b, count(*) FILTER (own) AS n FROM pooled GROUP BY ALL),
+sums AS (SELECT feature, month, sum(b) OVER past AS b_here, sum(n) OVER past AS n_here, sum(b) OVER every AS b_all, sum(n) OVER every AS n_all
+         FROM steps WINDOW past AS (PARTITION BY feature, month ORDER BY value), every AS (PARTITION BY feature, month)),
+found AS (SELECT feature, month, max(b_all) AS b, max(n_all) AS n, max(abs(b_here / b_all - n_here / n_all)) AS drift FROM sums GROUP BY ALL)
+SELECT feature, month, CAST(coalesce(b, 0) AS BIGINT) AS baseline_values, CAST(coalesce(n, 0) AS BIGINT) AS month_values,
+       CASE WHEN b > 0 AND n > 0 THEN drift END AS drift
+FROM months LEFT JOIN found USING (feature, month)
+"""

@@ -14,7 +14,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from texspark.operators import forest, metrics, selection, split
+from texspark.operators import cleaning, correlation, forest, importance, metrics, selection, split
 from texspark.plans import image_jobs
 from texspark.session import checkpoint_root, read_table, scratch_dir
 from texspark.sources import artifacts, files
@@ -78,6 +78,18 @@ def variance_threshold(spark, tables_dir):
     return table_vars.select("feature", "position", "variance", "kept")
 
 
+def feature_correlations(spark, tables_dir):
+    """How alike the silver features are, to find those that add nothing to others."""
+    table = silver(spark, tables_dir)
+    return correlation.feature_correlations(table, split.feature_columns(table))
+
+
+def clean_silver_table(spark, tables_dir):
+    """Make the silver table fit for training; the clean and the doubtful rows are written to folders of their own."""
+    table, out = silver(spark, tables_dir), scratch_dir(spark, "clean-silver")
+    return cleaning.clean_table(table, split.feature_columns(table), f"{out}/clean", f"{out}/quarantine")
+
+
 def run_summary(spark, tables_dir):
     """Input figures of a training run, appended with its duration to the run metrics table.
 
@@ -267,6 +279,13 @@ def gold_training_run(spark, tables_dir, cfg: selection.GAConfig | None = None):
         "ga_num_features int, ga_accuracy double, test_accuracy double")
 
 
+def feature_importance(spark, tables_dir, cfg: selection.GAConfig | None = None, repeats: int = 5, seed: int = 42):
+    """What the saved final model loses on the test part without each of its features."""
+    out, _res = trained_gold(spark, tables_dir, cfg)
+    model, meta = artifacts.load_model_bundle(spark, f"{out}/model")
+    return importance.permutation_importance(model, spark.read.parquet(f"{out}/data/test"), meta["selected_features"], "label", repeats, seed)
+
+
 def predict_with_probability(spark, tables_dir, model_dir: str | None = None, cfg: selection.GAConfig | None = None):
     """Test rows scored by the saved final model (trained first when no bundle is given)."""
     if model_dir is None:
@@ -345,3 +364,30 @@ def _assemble_sql() -> str:
 
 # Every silver feature, sorted by name, as one list per row.
 ASSEMBLE_FEATURES_SQL = _assemble_sql()
+
+FEATURE_CORRELATIONS_SQL = """
+WITH cols AS (
+  SELECT column_name AS feature, ordinal_position AS position FROM information_schema.columns
+  WHERE table_name = 'texture_features' AND column_name NOT IN ('image_id', 'label')),
+cells AS (UNPIVOT (SELECT row_number() OVER () AS row, * EXCLUDE (image_id, label) FROM texture_features)
+          ON COLUMNS(* EXCLUDE (row)) INTO NAME feature VALUE value),
+v AS (SELECT row, position, value FROM cells JOIN cols USING (feature) WHERE isfinite(value)),
+sums AS (SELECT a.position AS a, b.position AS b, count(*) AS n,
+                CASE WHEN min(a.value) < max(a.value) AND min(b.value) < max(b.value) THEN corr(a.value, b.value) END AS r
+         FROM v a JOIN v b ON a.row = b.row AND a.position < b.position GROUP BY ALL)
+SELECT a.feature AS feature_a, b.feature AS feature_b, coalesce(n, 0) AS rows, r
+FROM cols a JOIN cols b ON a.position < b.position LEFT JOIN sums ON sums.a = a.position AND sums.b = b.position
+"""
+
+CLEAN_SILVER_TABLE_SQL = """
+WITH copies AS (SELECT *, count(*) AS copies FROM texture_features GROUP BY ALL),
+cells AS (FROM (SELECT * EXCLUDE (label, copies) FROM copies)
+          UNPIVOT INCLUDE NULLS (value FOR feature IN (COLUMNS(* EXCLUDE (image_id))))),
+missing AS (SELECT image_id, bool_or(value IS NULL OR isnan(value)) AS missing FROM cells GROUP BY image_id),
+images AS (SELECT image_id, CAST(sum(copies) AS BIGINT) AS rows, count(*) AS distinct_rows, count(DISTINCT label) AS labels
+           FROM copies GROUP BY image_id)
+SELECT image_id, rows, distinct_rows,
+       CASE WHEN labels > 1 THEN 'conflicting_labels' WHEN distinct_rows > 1 THEN 'conflicting_features'
+            WHEN missing THEN 'missing_features' END AS reason
+FROM images JOIN missing USING (image_id)
+"""
