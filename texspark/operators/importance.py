@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.ml import PipelineModel
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, functions as F
 
 from texspark.operators import forest
@@ -25,27 +26,28 @@ def permutation_importance(model: PipelineModel, rows: DataFrame, features: list
     one pass.  The result depends on neither row order nor partitions.
     """
     spark, path = rows.sparkSession, scratch_dir(rows.sparkSession, "scored-rows")
-    columns = {c: f"f{k}" for k, c in enumerate(features)}
-    scored = forest.valid_rows(rows, features).select(F.col(label).alias("truth"), *[F.col(f"`{c}`").cast("double").alias(n) for c, n in columns.items()])
+    classifier = model.stages[-1]  # the stage before it only puts the features side by side
+    scored = forest.valid_rows(rows, features).select(
+        F.col(label).alias("truth"), F.array(*[F.col(f"`{c}`").cast("double") for c in features]).alias("values"))
     exact_row_number(scored.withColumn("hash", row_hash(scored, seed)), [], ["hash"], "place").drop("hash").write.parquet(path)
     scored = spark.read.parquet(path)
 
     def hits(df: DataFrame) -> DataFrame:
-        found = model.transform(df.withColumnsRenamed({n: c for c, n in columns.items()}))
+        found = classifier.transform(df.select("feature", "truth", array_to_vector("values").alias("features")))
         return found.select("feature", (F.col("prediction") == F.col("truth")).cast("long").alias("hit"))
 
-    plain = hits(scored.withColumn("feature", F.lit(-1))).agg(F.count("*").alias("n"), F.coalesce(F.avg("hit"), F.lit(0.0)).alias("accuracy")).first()
+    plain = hits(scored.withColumn("feature", F.lit(-1))).agg(F.count("*").alias("n"), F.avg("hit").alias("accuracy")).first()
     names = spark.createDataFrame(list(enumerate(features)), "feature int, name string")
     if not plain.n:
         return names.select(F.col("name").alias("feature"), *[F.lit(0.0).alias(c) for c in ("accuracy", "shuffled_accuracy", "importance")])
-    cells = scored.select("place", F.posexplode(F.array(*columns.values())).alias("feature", "value")).withColumn(
+    cells = scored.select("place", F.posexplode("values").alias("feature", "value")).withColumn(
         "repeat", F.explode(F.sequence(F.lit(1), F.lit(repeats))))
     draw = F.xxhash64(F.lit(seed), "repeat", "feature", "place")
     moved = exact_row_number(cells.select("repeat", "feature", "value", draw.alias("draw"), F.col("place").alias("old")),
                              ["repeat", "feature"], ["draw", "old"], "place").select("place", "feature", "value")
-    shuffled = moved.join(scored, "place").select("feature", "truth", *[
-        F.when(F.col("feature") == k, F.col("value")).otherwise(F.col(n)).alias(n) for k, n in enumerate(columns.values())])
-    lost = hits(shuffled).groupBy("feature").agg(F.avg("hit").alias("shuffled_accuracy"))
+    swapped = F.transform("values", lambda x, k: F.when(k == F.col("feature"), F.col("value")).otherwise(x))
+    lost = (hits(moved.join(scored, "place").select("feature", "truth", swapped.alias("values")))
+            .groupBy("feature").agg(F.avg("hit").alias("shuffled_accuracy")))
     return names.join(lost, "feature").select(
         F.col("name").alias("feature"), F.lit(plain.accuracy).alias("accuracy"), "shuffled_accuracy",
         (F.lit(plain.accuracy) - F.col("shuffled_accuracy")).alias("importance"))
