@@ -1,4 +1,4 @@
-"""Removing longer passages that repeat across a corpus, found by content-defined chunks."""
+"""Removing longer passages that repeat across a corpus, found by content-defined chunks of lines."""
 
 from __future__ import annotations
 
@@ -11,54 +11,73 @@ from pyspark.sql import functions as F
 
 from texspark.llm import wordbytes
 from texspark.llm.common import numbered_columns, row_key, text_slices, written
+from texspark.llm.mapped import MappedRows, count_keys, load_array, parts_for, save_array, shared_folder
 from texspark.llm.quality import SPACE
+from texspark.llm.vocabulary import part_of
 from texspark.session import read_table, ship_package
 
 #: Repeated passages of fewer words stay.
 MIN_WORDS = 30
-#: Words in a chunk, and of how many chunks that begin at neighbouring words one at least is looked up.  Any passage of 50
-#: words holds one of the long chunks, which are repeated passages wherever they occur twice; short ones find shorter passages.
-CHUNKS = ((MIN_WORDS, 21), (15, 40))
+#: Of so many words in a row one at least begins a line, and of so many lines in a row one at least begins a chunk.
+LINE_CHOICE, CHUNK_CHOICE = 4, 3
+#: Words that a chunk has at least.
+CHUNK_WORDS = 24
 #: Bytes on either side of a repeated run of chunks that are compared as well, as passages rarely end with a chunk.
-MARGIN = 400
+MARGIN = 240
 #: Ranks after all others, for places where no chunk begins.
 OUTSIDE = np.uint64(1 << 63)
 SPAN = "array<struct<start: int, end: int, hash: long>>"
 RUNS = "array<struct<start: int, end: int, first_key: long, first_start: int>>"
 PIECES = "array<struct<start: int, end: int, skip: int, bytes: binary>>"
-EQUAL = "struct<start: int, end: int>"
 WITHOUT = "struct<text: string, removed_bytes: long>"
 
 
 def chunks_of(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Chosen chunks of texts that lie one after another: text number, first byte and end in the text, and hash.
+    """Chunks of texts that lie one after another: text number, first byte and end in the text, and hash.
 
-    A chunk is a number of words with the white space between them.  Of
-    neighbouring chunks the one with the smallest hash is chosen, so equal
-    passages choose alike, whatever stands around them.
+    Lines end at line breaks; longer ones are wrapped before words whose hash
+    is the least of their neighbours.  A rolling hash over each line and the next
+    chooses, in the same way, the lines at which chunks begin.  A chunk ends where
+    another one begins, ``CHUNK_WORDS`` words on or later.  Equal passages are thus cut
+    alike, whatever stands around them, and a passage of 50 words holds a chunk.
     """
-    starts, lengths = wordbytes.spans(SPACE[data], offsets)
-    if not len(starts):
+    letters = SPACE[data]
+    starts, lengths = wordbytes.spans(letters, offsets)
+    if len(starts) < CHUNK_WORDS:
         return (np.zeros(0, np.int64),) * 4
     ends = starts + lengths
     text = np.searchsorted(offsets, starts, "right") - 1
-    words = _mixed(wordbytes.hashes(data, starts, lengths))
-    gaps = wordbytes.hashes(data, ends[:-1], np.maximum(1, starts[1:] - ends[:-1]))  # no chunk goes over texts that touch
-    joined = _mixed(words[:-1] + gaps * wordbytes.PLACES[1])
-    found = []
-    for size, choice in CHUNKS:
-        n = max(0, len(starts) - size + 1)
-        chunk = words[size - 1:] * wordbytes.PLACES[size]
-        for k in range(size - 1 if n else 0):
-            chunk += joined[k:k + n] * wordbytes.PLACES[k + size + 1]
-        chunk = _mixed(chunk)
-        whole = text[:n] == text[size - 1:]
-        at = np.flatnonzero(whole & _least_of_neighbours(np.where(whole, chunk >> np.uint64(1), OUTSIDE), choice))
-        found.append((text[at], starts[at], ends[at + size - 1], chunk[at].view(np.int64)))
-    owner, start, end, chunk = map(np.concatenate, zip(*found))
-    order = np.argsort(owner, kind="stable")
-    owner = owner[order]
-    return owner, start[order] - offsets[owner], end[order] - offsets[owner], chunk[order]
+    words = _mixed(wordbytes.exact_hashes(data, starts, lengths))
+    gap = np.maximum(1, starts[1:] - ends[:-1])  # texts may touch
+    breaks = np.concatenate([[0], np.cumsum(data == 10)])
+    new_line = np.concatenate([[True], (breaks[np.minimum(ends[:-1] + gap, len(data))] > breaks[ends[:-1]]) | (text[1:] != text[:-1])])
+    line = np.flatnonzero(new_line | _least_of_neighbours(words >> np.uint64(1), LINE_CHOICE))
+    after = _mixed(words + np.append(wordbytes.hashes(data, ends[:-1], gap), 0).astype(np.uint64) * wordbytes.PLACES[1])
+    powers = np.concatenate([[np.uint64(1)], np.full(len(words), wordbytes.PLACES[2])]).cumprod(dtype=np.uint64)
+    sums = np.concatenate([[np.uint64(0)], np.cumsum(after * powers[:-1], dtype=np.uint64)])
+
+    def rolled(first: np.ndarray, end: np.ndarray) -> np.ndarray:
+        """Hash of the words from ``first`` up to ``end``, with the white space between them, wherever they stand."""
+        own = sums[end - 1] - sums[first] + words[end - 1] * powers[end - 1]
+        return _mixed(own * _inverse_powers(len(words))[first])
+
+    following = np.append(line[2:], [len(words)] * 2)[:len(line)]
+    whole = text[line] == text[following - 1]
+    ranks = np.where(whole, rolled(line, following) >> np.uint64(1), OUTSIDE)
+    begins = line[whole & _least_of_neighbours(ranks, CHUNK_CHOICE)]
+    cuts = np.unique(np.concatenate([begins, np.searchsorted(text, np.arange(len(offsets)))]))  # texts end chunks, too
+    last = np.searchsorted(cuts, begins + CHUNK_WORDS)
+    begins, stops = begins[last < len(cuts)], cuts[last[last < len(cuts)]]
+    inside = text[begins] == text[stops - 1]
+    begins, stops = begins[inside], stops[inside]
+    owner = text[begins]
+    return owner, starts[begins] - offsets[owner], ends[stops - 1] - offsets[owner], rolled(begins, stops)
+
+
+def _inverse_powers(n: int) -> np.ndarray:
+    """Powers of the inverse of the rolling hash's base."""
+    inverse = np.uint64(pow(int(wordbytes.PLACES[2]), -1, 1 << 64))
+    return np.concatenate([[np.uint64(1)], np.full(n, inverse)]).cumprod(dtype=np.uint64)
 
 
 def _least_of_neighbours(ranks: np.ndarray, choice: int) -> np.ndarray:
@@ -80,18 +99,40 @@ def _mixed(hashes: np.ndarray) -> np.ndarray:
     return hashes ^ (hashes >> np.uint64(29))
 
 
-def _chunks(text: Column) -> Column:
+def _repeated_chunks(texts: DataFrame) -> tuple[str, int, frozenset[int]]:
+    """Hashes of all chunks that occur more than once, saved in parts: folder, number of parts, and parts that have any."""
+    folder, parts = shared_folder(texts.sparkSession, "repeated-chunks"), parts_for(texts)
+
+    def keys_of(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        chunk = chunks_of(data, offsets)[3].view(np.uint64)
+        return part_of(chunk, parts), chunk
+
+    def save(part: int, keys: np.ndarray, counts: np.ndarray) -> dict:
+        save_array(f"{folder}/{part}.npy", keys[counts > 1])
+        return {"part": part, "size": int((counts > 1).sum())}
+
+    return folder, parts, frozenset(r.part for r in count_keys(texts, keys_of, save, "part long, size long") if r.size)
+
+
+def _repeated_spans(text: Column, repeated: tuple[str, int, frozenset[int]]) -> Column:
+    """Chunks of each text that occur elsewhere in the corpus or twice in the text."""
+    folder, parts, filled = repeated
+
     @F.arrow_udf(SPAN)
     def cut(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            parts = []
+            out = [pa.array([], pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32()), ("hash", pa.int64())])))]
             for data, offsets in text_slices(texts):
                 owner, start, end, chunk = chunks_of(data, offsets)
-                spans = pa.StructArray.from_arrays([pa.array(start.astype(np.int32)), pa.array(end.astype(np.int32)), pa.array(chunk)],
-                                                   ["start", "end", "hash"])
-                parts.append(pa.ListArray.from_arrays(np.searchsorted(owner, np.arange(len(offsets))).astype(np.int32), spans))
-            yield pa.concat_arrays(parts) if parts else pa.array([], pa.list_(pa.struct(
-                [("start", pa.int32()), ("end", pa.int32()), ("hash", pa.int64())])))
+                part, found = part_of(chunk.view(np.uint64), parts), np.zeros(len(chunk), bool)
+                for p in filled.intersection(np.unique(part).tolist()):
+                    own, known = np.flatnonzero(part == p), load_array(f"{folder}/{p}.npy")
+                    at = np.minimum(np.searchsorted(known, chunk[own].view(np.uint64)), len(known) - 1)
+                    found[own] = known[at] == chunk[own].view(np.uint64)
+                spans = pa.StructArray.from_arrays([pa.array(start[found].astype(np.int32)), pa.array(end[found].astype(np.int32)),
+                                                    pa.array(chunk[found].view(np.int64))], ["start", "end", "hash"])
+                out.append(pa.ListArray.from_arrays(np.searchsorted(owner[found], np.arange(len(offsets))).astype(np.int32), spans))
+            yield pa.concat_arrays(out)
 
     return cut(text)
 
@@ -115,14 +156,21 @@ def _runs(matches: pa.Array) -> pa.Array:
                                              ("first_start", pa.int32())])))
 
 
-def _pieces(texts: pa.Array, wanted: pa.Array) -> pa.Array:
+def _pieces(key: Column, text: Column, wanted: MappedRows) -> Column:
     """The wanted spans of each text with a margin on both sides; ``skip`` is the length of the first margin."""
-    out = []
-    for text, spans in zip(texts, wanted.to_pylist()):
-        raw = text.as_py().encode()
-        out.append([{"start": s["start"], "end": s["end"], "skip": min(MARGIN, s["start"]),
-                     "bytes": raw[max(0, s["start"] - MARGIN):s["end"] + MARGIN]} for s in spans])
-    return pa.array(out, pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32()), ("skip", pa.int32()), ("bytes", pa.binary())])))
+
+    @F.arrow_udf(PIECES)
+    def cut(keys: pa.Array, texts: pa.Array) -> pa.Array:
+        out: list[list[dict]] = [[] for _ in range(len(texts))]
+        owner, spans = wanted.look_up(keys.to_numpy(zero_copy_only=False), ["start", "end"])
+        raw: dict[int, bytes] = {}
+        for k, start, end in zip(owner.tolist(), spans["start"], spans["end"]):
+            if k not in raw:
+                raw = {k: texts[k].as_py().encode()}
+            out[k].append({"start": start, "end": end, "skip": min(MARGIN, start), "bytes": raw[k][max(0, start - MARGIN):end + MARGIN]})
+        return pa.array(out, pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32()), ("skip", pa.int32()), ("bytes", pa.binary())])))
+
+    return cut(key, text)
 
 
 def common_span(a: bytes, a_skip: int, b: bytes, b_skip: int, size: int) -> tuple[int, int] | None:
@@ -150,40 +198,52 @@ def common_span(a: bytes, a_skip: int, b: bytes, b_skip: int, size: int) -> tupl
     return (at - b_skip, end - b_skip) if len(b[at:end].split()) >= MIN_WORDS else None
 
 
-def _equal(first: pa.Array, first_skip: pa.Array, own: pa.Array, own_skip: pa.Array, start: pa.Array, size: pa.Array) -> pa.Array:
-    out = []
-    for a, i, b, j, s, n in zip(*(x.to_pylist() for x in (first, first_skip, own, own_skip, start, size))):
-        span = common_span(a, i, b, j, n)
-        out.append(span and {"start": s + span[0], "end": s + span[1]})
-    return pa.array(out, pa.struct([("start", pa.int32()), ("end", pa.int32())]))
+def _without(key: Column, text: Column, runs: MappedRows, pieces: MappedRows) -> Column:
+    """Texts without those runs that equal their earlier place, byte by byte."""
 
+    @F.arrow_udf(WITHOUT)
+    def cut(keys: pa.Array, texts: pa.Array) -> pa.Array:
+        out = [(t, 0) for t in texts.to_pylist()]
+        owner, own = runs.look_up(keys.to_numpy(zero_copy_only=False), ["start", "end", "piece"])
+        cuts: dict[int, list[tuple[int, int]]] = {}
+        raw: dict[int, bytes] = {}
+        wanted = np.array(own["piece"], np.int64)
+        for first in range(0, len(owner), 1000):
+            which, earlier = pieces.look_up(wanted[first:first + 1000], ["skip", "bytes"])
+            for k, skip, piece in zip((which + first).tolist(), earlier["skip"], earlier["bytes"]):
+                row, start, end = int(owner[k]), own["start"][k], own["end"][k]
+                if row not in raw:
+                    raw[row] = out[row][0].encode()
+                text, lead = raw[row], min(MARGIN, start)
+                if span := common_span(piece, skip, text[start - lead:end + MARGIN], lead, end - start):
+                    cuts.setdefault(row, []).append((start + span[0], start + span[1]))
+        for row, spans in cuts.items():
+            kept, at = [], 0
+            for start, end in sorted(spans):
+                kept.append(raw[row][at:max(at, start)])
+                at = max(at, end)
+            new = b"".join([*kept, raw[row][at:]])
+            out[row] = new.decode(), len(raw[row]) - len(new)
+        return pa.StructArray.from_arrays([pa.array([t for t, _ in out], pa.string()), pa.array([n for _, n in out], pa.int64())],
+                                          ["text", "removed_bytes"])
 
-def _without(texts: pa.Array, spans: pa.Array) -> pa.Array:
-    out = []
-    for text, cuts in zip(texts.to_pylist(), spans.to_pylist()):
-        if cuts:
-            raw, kept, at = text.encode(), [], 0
-            for cut in sorted(cuts, key=lambda c: c["start"]):
-                kept.append(raw[at:max(at, cut["start"])])
-                at = max(at, cut["end"])
-            new = b"".join([*kept, raw[at:]])
-            out.append({"text": new.decode(), "removed_bytes": len(raw) - len(new)})
-        else:
-            out.append({"text": text, "removed_bytes": 0})
-    return pa.array(out, pa.struct([("text", pa.string()), ("removed_bytes", pa.int64())]))
+    return cut(key, text)
 
 
 def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Cut passages out of texts that stand in an earlier text, too; all documents and columns stay.
 
-    Chunks of words are chosen by their content, so text put in before a
-    passage changes no choice inside it.  A chunk that occurs more
-    than once counts as repeated everywhere but at its first place (smallest
-    id, then earliest in the text).  Runs of such chunks are compared byte by
-    byte with the first place and grown over equal bytes next to them.  As
-    every removed passage equals one at an earlier place, its first copy always
-    stays.  Every repeated passage of 50 words is found, and most of those of
-    ``MIN_WORDS`` to 49.
+    Chunks of lines are chosen by their content, so text put in before a
+    passage changes no choice inside it.  Chunks are counted first, and only
+    those that occur more than once go on.  Such a chunk counts as repeated
+    everywhere but at its first place (smallest id, then earliest in the text).
+    Runs of such chunks are compared byte by byte with the first place and grown
+    over equal bytes next to them.  As every removed passage equals one at an
+    earlier place, its first copy always stays.  Nearly every repeated passage
+    of 50 words is found, and many of those of ``MIN_WORDS`` to 49.
+
+    Texts are never shuffled: tasks look up a text's runs, and the bytes at
+    their first places, in mapped files.
 
     Adds ``removed_bytes``, replacing a column of that name.  Null texts become
     empty; repeated rows, which share all values, share the result as well.
@@ -192,29 +252,20 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     names = numbered_columns([c for c in docs.columns if c != "removed_bytes"])
     rows = docs.select(*[F.col(f"`{c}`").alias(n) for c, n in names.items()]).withColumn(
         "text", F.coalesce(names[text_col], F.lit(""))).withColumn("key", row_key(F.col(names[id_col]), F.col("text")))
-    chunks = written(rows.select(F.col(names[id_col]).alias("id"), "key", F.explode(_chunks(F.col("text"))).alias("c"))
-                     .select("id", "key", "c.*"), "line-chunks")
-    place = F.struct("id", "key", "start")
-    first = (chunks.groupBy("hash").agg(F.min(place).alias("first"), F.count("*").alias("n")).filter("n > 1")
+    chunks = written(rows.select(F.col(names[id_col]).alias("id"), "key", F.explode(_repeated_spans(F.col("text"), _repeated_chunks(rows)))
+                                 .alias("c")).select("id", "key", "c.*"), "line-chunks")
+    first = (chunks.groupBy("hash").agg(F.min(F.struct("id", "key", "start")).alias("first"))
              .select("hash", F.col("first.key").alias("first_key"), F.col("first.start").alias("first_start")))
     matches = (chunks.join(first, "hash").filter("key <> first_key or start <> first_start")
-               .select("key", F.struct("start", "end", "first_key", "first_start").alias("m")).distinct()
-               .groupBy("key").agg(F.collect_list("m").alias("m")))  # at most the chunks of one text
+               .groupBy("key").agg(F.collect_set(F.struct("start", "end", "first_key", "first_start")).alias("m")))  # chunks of one text
+    place = ["first_key", "first_start", "first_end"]
     runs = written(matches.select("key", F.explode(F.arrow_udf(_runs, RUNS)(F.col("m"))).alias("r")).select("key", "r.*")
-                   .withColumn("first_end", F.expr("first_start + end - start")), "line-runs")
-    wanted = (runs.select("key", "start", "end").union(runs.select("first_key", "first_start", "first_end")).distinct()
-              .groupBy("key").agg(F.collect_list(F.struct("start", "end")).alias("wanted")))
-    pieces = written(rows.select("key", "text").join(wanted, "key")
-                     .select("key", F.explode(F.arrow_udf(_pieces, PIECES)(F.col("text"), F.col("wanted"))).alias("p")).select("key", "p.*"), "line-pieces")
-    pieces = pieces.dropDuplicates(["key", "start", "end"])
-    own = pieces.withColumnsRenamed({"skip": "own_skip", "bytes": "own"})
-    earlier = pieces.toDF("first_key", "first_start", "first_end", "first_skip", "first")
-    equal = (runs.join(own, ["key", "start", "end"]).join(earlier, ["first_key", "first_start", "first_end"])
-             .select("key", F.arrow_udf(_equal, EQUAL)(F.col("first"), F.col("first_skip"), F.col("own"), F.col("own_skip"), F.col("start"),
-                                   F.col("end") - F.col("start")).alias("cut")))
-    cuts = equal.filter("cut is not null").groupBy("key").agg(F.collect_list("cut").alias("cuts"))
-    done = rows.join(cuts, "key", "left").withColumn("new", F.arrow_udf(_without, WITHOUT)(F.col("text"), F.coalesce(
-        "cuts", F.array().cast("array<struct<start: int, end: int>>"))))
+                   .withColumn("first_end", F.expr("first_start + end - start")).withColumn("piece", F.xxhash64(*place)), "line-runs")
+    wanted = MappedRows(runs.select(*place).distinct().toDF("key", "start", "end"), "key", "line-places")
+    found = written(rows.select("key", F.explode(_pieces(F.col("key"), F.col("text"), wanted)).alias("p"))
+                    .select(F.xxhash64("key", "p.start", "p.end").alias("piece"), "p.skip", "p.bytes"), "line-pieces")
+    pieces = MappedRows(found.dropDuplicates(["piece"]), "piece", "line-bytes")
+    done = rows.withColumn("new", _without(F.col("key"), F.col("text"), MappedRows(runs.select("key", "start", "end", "piece"), "key", "line-cuts"), pieces))
     return done.select(*[F.col("new.text" if c == text_col else n).alias(c) for c, n in names.items()],
                        F.col("new.removed_bytes").alias("removed_bytes"))
 

@@ -127,3 +127,64 @@ def save_first(folder: str, parts: int, rows: list) -> int:
         sizes[r.part + 1] = r.size
     save_array(f"{folder}/first.npy", np.cumsum(sizes))
     return int(sizes.sum())
+
+
+def ranges(first: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """All places of ranges that are given by their first place and size, one range after another."""
+    return np.repeat(first - np.cumsum(size) + size, size) + np.arange(int(size.sum()))
+
+
+class MappedRows:
+    """A table of numbers and byte strings in mapped parts, for tasks to look up by a 64-bit key without a shuffle.
+
+    Keys must be spread evenly, as hashes are; each key's rows fit into a task.
+    """
+
+    #: Rows of a part.
+    PART_ROWS = 1_000_000
+
+    def __init__(self, rows: DataFrame, key: str, purpose: str):
+        self.key, self.folder, self.parts = key, shared_folder(rows.sparkSession, purpose), 1 + rows.count() // self.PART_ROWS
+        folder = self.folder
+
+        def save(part: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
+            rows = rows.drop_columns("_part").sort_by(key)
+            for name, column in zip(rows.column_names, rows.columns):
+                uri = f"{folder}/{part[0].as_py()}-{name}"
+                if pa.types.is_binary(column.type):
+                    data = column.to_pylist()
+                    save_array(f"{uri}-ends.npy", np.cumsum([0, *map(len, data)]))
+                    save_array(f"{uri}.npy", np.frombuffer(b"".join(data), np.uint8))
+                else:
+                    save_array(f"{uri}.npy", column.to_numpy())
+            return pa.table({"part": pa.array([part[0].as_py()], pa.int64())})
+
+        high = F.shiftrightunsigned(key, 33)
+        self.filled = frozenset(r.part for r in rows.withColumn("_part", F.shiftright(high * self.parts, 31))
+                                .groupBy("_part").applyInArrow(save, "part long").collect())
+
+    def look_up(self, keys: np.ndarray, columns: list[str]) -> tuple[np.ndarray, dict[str, list]]:
+        """Rows of the given keys: which key each belongs to, and the columns asked for."""
+        part = ((keys.view(np.uint64) >> np.uint64(33)) * np.uint64(self.parts) >> np.uint64(31)).astype(np.int64)
+        owner, found = [np.zeros(0, np.int64)], {c: [] for c in columns}
+        for p in np.unique(part).tolist():
+            if p not in self.filled:
+                continue
+            own, load = np.flatnonzero(part == p), lambda name, p=p: load_array(f"{self.folder}/{p}-{name}.npy")
+            first, end = (np.searchsorted(load(self.key), keys[own], side) for side in ("left", "right"))
+            at = ranges(first, end - first)
+            owner.append(np.repeat(own, end - first))
+            for c in columns:
+                found[c].append((p, at))
+        return np.concatenate(owner), {c: self._column(c, parts) for c, parts in found.items()}
+
+    def _column(self, name: str, parts: list[tuple[int, np.ndarray]]) -> list:
+        out: list = []
+        for p, at in parts:
+            data = load_array(f"{self.folder}/{p}-{name}.npy")
+            if data.dtype == np.uint8:
+                ends = load_array(f"{self.folder}/{p}-{name}-ends.npy")
+                out += [data[a:b].tobytes() for a, b in zip(ends[at].tolist(), ends[at + 1].tolist())]
+            else:
+                out += data[at].tolist()
+        return out
