@@ -6,7 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from texspark.llm import wordbytes
@@ -19,15 +19,14 @@ from texspark.session import read_table, ship_package
 #: Repeated passages of fewer words stay.
 MIN_WORDS = 30
 #: Of so many words in a row one at least begins a line, and of so many lines in a row one at least begins a chunk.
-LINE_CHOICE, CHUNK_CHOICE = 4, 3
+LINE_CHOICE, CHUNK_CHOICE = 6, 3
 #: Words that a chunk has at least.
-CHUNK_WORDS = 24
+CHUNK_WORDS = 16
 #: Bytes on either side of a repeated run of chunks that are compared as well, as passages rarely end with a chunk.
 MARGIN = 240
 #: Ranks after all others, for places where no chunk begins.
 OUTSIDE = np.uint64(1 << 63)
 SPAN = "array<struct<start: int, end: int, hash: long>>"
-RUNS = "array<struct<start: int, end: int, first_key: long, first_start: int>>"
 PIECES = "array<struct<start: int, end: int, skip: int, bytes: binary>>"
 WITHOUT = "struct<text: string, removed_bytes: long>"
 
@@ -137,23 +136,15 @@ def _repeated_spans(text: Column, repeated: tuple[str, int, frozenset[int]]) ->
     return cut(text)
 
 
-def _runs(matches: pa.Array) -> pa.Array:
-    """Join overlapping chunks that overlap alike in the earlier text as well."""
-    out = []
-    for row in matches.to_pylist():
-        runs: list[dict] = []
-        latest: dict[tuple[int, int], dict] = {}
-        for m in sorted(row, key=lambda m: m["start"]):
-            shift = m["first_key"], m["start"] - m["first_start"]
-            last = latest.get(shift)
-            if last and m["start"] <= last["end"]:
-                last["end"] = max(last["end"], m["end"])
-            else:
-                latest[shift] = m
-                runs.append(m)
-        out.append(runs)
-    return pa.array(out, pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32()), ("first_key", pa.int64()),
-                                             ("first_start", pa.int32())])))
+def _runs(matches: DataFrame) -> DataFrame:
+    """Join overlapping chunks of a text that overlap alike in the earlier text as well."""
+    own = ["key", "first_key", "shift"]
+    along = Window.partitionBy(*own).orderBy("start")
+    parted = F.col("start") > F.coalesce(F.lag("end").over(along), F.lit(-1))
+    return (matches.withColumn("shift", F.expr("start - first_start")).withColumn("run", F.when(parted, F.col("start")))
+            .withColumn("run", F.last("run", ignorenulls=True).over(along)).groupBy(*own, "run").agg(F.max("end").alias("end"))
+            .select("key", F.col("run").alias("start"), "end", "first_key", F.expr("run - shift").alias("first_start"),
+                    F.expr("end - shift").alias("first_end")))
 
 
 def _pieces(key: Column, text: Column, wanted: MappedRows) -> Column:
@@ -173,16 +164,26 @@ def _pieces(key: Column, text: Column, wanted: MappedRows) -> Column:
     return cut(key, text)
 
 
+def common_start(a: bytes, b: bytes) -> int:
+    """How many bytes two strings begin with alike, by halving."""
+    low, high = 0, min(len(a), len(b))
+    if a[:high] == b[:high]:
+        return high
+    while high - low > 1:
+        middle = (low + high) // 2
+        if a[low:middle] == b[low:middle]:
+            low = middle
+        else:
+            high = middle
+    return low
+
+
 def common_span(a: bytes, a_skip: int, b: bytes, b_skip: int, size: int) -> tuple[int, int] | None:
     """How far around the given span ``b`` equals ``a``, as whole words, from the start of the span; None if it differs inside."""
     if a[a_skip:a_skip + size] != b[b_skip:b_skip + size]:
         return None
-    low = 0
-    while low < min(a_skip, b_skip) and a[a_skip - low - 1] == b[b_skip - low - 1]:
-        low += 1
-    high = size
-    while high < min(len(a) - a_skip, len(b) - b_skip) and a[a_skip + high] == b[b_skip + high]:
-        high += 1
+    low = common_start(a[:a_skip][::-1], b[:b_skip][::-1])
+    high = size + common_start(a[a_skip + size:], b[b_skip + size:])
     space = b" \t\n\r\x0b\x0c"
     at, end = b_skip - low, b_skip + high
     if b[at - 1] not in space if at else b_skip == MARGIN:  # a full margin may begin inside a word
@@ -195,7 +196,7 @@ def common_span(a: bytes, a_skip: int, b: bytes, b_skip: int, size: int) -> tupl
         at += 1
     while end > b_skip + size and b[end - 1] in space:
         end -= 1
-    return (at - b_skip, end - b_skip) if len(b[at:end].split()) >= MIN_WORDS else None
+    return (at - b_skip, end - b_skip) if len(b[at:end].split(None, MIN_WORDS)) >= MIN_WORDS else None
 
 
 def _without(key: Column, text: Column, runs: MappedRows, pieces: MappedRows) -> Column:
@@ -203,6 +204,9 @@ def _without(key: Column, text: Column, runs: MappedRows, pieces: MappedRows) ->
 
     @F.arrow_udf(WITHOUT)
     def cut(keys: pa.Array, texts: pa.Array) -> pa.Array:
+        return pa.concat_arrays([some(keys.slice(k, 500), texts.slice(k, 500)) for k in range(0, max(1, len(keys)), 500)])
+
+    def some(keys: pa.Array, texts: pa.Array) -> pa.Array:
         out = [(t, 0) for t in texts.to_pylist()]
         owner, own = runs.look_up(keys.to_numpy(zero_copy_only=False), ["start", "end", "piece"])
         cuts: dict[int, list[tuple[int, int]]] = {}
@@ -256,11 +260,9 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
                                  .alias("c")).select("id", "key", "c.*"), "line-chunks")
     first = (chunks.groupBy("hash").agg(F.min(F.struct("id", "key", "start")).alias("first"))
              .select("hash", F.col("first.key").alias("first_key"), F.col("first.start").alias("first_start")))
-    matches = (chunks.join(first, "hash").filter("key <> first_key or start <> first_start")
-               .groupBy("key").agg(F.collect_set(F.struct("start", "end", "first_key", "first_start")).alias("m")))  # chunks of one text
+    matches = chunks.join(first, "hash").filter("key <> first_key or start <> first_start")
     place = ["first_key", "first_start", "first_end"]
-    runs = written(matches.select("key", F.explode(F.arrow_udf(_runs, RUNS)(F.col("m"))).alias("r")).select("key", "r.*")
-                   .withColumn("first_end", F.expr("first_start + end - start")).withColumn("piece", F.xxhash64(*place)), "line-runs")
+    runs = written(_runs(matches).withColumn("piece", F.xxhash64(*place)), "line-runs")
     wanted = MappedRows(runs.select(*place).distinct().toDF("key", "start", "end"), "key", "line-places")
     found = written(rows.select("key", F.explode(_pieces(F.col("key"), F.col("text"), wanted)).alias("p"))
                     .select(F.xxhash64("key", "p.start", "p.end").alias("piece"), "p.skip", "p.bytes"), "line-pieces")
