@@ -19,9 +19,9 @@ from texspark.session import read_table, ship_package
 #: Repeated passages of fewer words stay.
 MIN_WORDS = 30
 #: Of so many words in a row one at least begins a line, and of so many lines in a row one at least begins a chunk.
-LINE_CHOICE, CHUNK_CHOICE = 6, 3
+LINE_CHOICE, CHUNK_CHOICE = 5, 3
 #: Words that a chunk has at least.
-CHUNK_WORDS = 16
+CHUNK_WORDS = 22
 #: Bytes on either side of a repeated run of chunks that are compared as well, as passages rarely end with a chunk.
 MARGIN = 240
 #: Ranks after all others, for places where no chunk begins.
@@ -136,6 +136,19 @@ def _repeated_spans(text: Column, repeated: tuple[str, int, frozenset[int]]) ->
     return cut(text)
 
 
+def _first_places(chunk: Column, first: MappedRows) -> Column:
+    """Where each chunk stands first; looked up, as all copies of a frequent chunk would meet in one task of a join."""
+
+    @F.arrow_udf("struct<first_key: long, first_start: int>")
+    def find(chunks: pa.Array) -> pa.Array:
+        owner, found = first.look_up(chunks.to_numpy(zero_copy_only=False), ["first_key", "first_start"])
+        back = np.argsort(owner)
+        return pa.StructArray.from_arrays([pa.array(np.asarray(found[c])[back], t) for c, t in (("first_key", pa.int64()), ("first_start", pa.int32()))],
+                                          ["first_key", "first_start"])
+
+    return find(chunk)
+
+
 def _runs(matches: DataFrame) -> DataFrame:
     """Join overlapping chunks of a text that overlap alike in the earlier text as well."""
     own = ["key", "first_key", "shift"]
@@ -155,7 +168,7 @@ def _pieces(key: Column, text: Column, wanted: MappedRows) -> Column:
         out: list[list[dict]] = [[] for _ in range(len(texts))]
         owner, spans = wanted.look_up(keys.to_numpy(zero_copy_only=False), ["start", "end"])
         raw: dict[int, bytes] = {}
-        for k, start, end in zip(owner.tolist(), spans["start"], spans["end"]):
+        for k, start, end in zip(owner.tolist(), *(np.asarray(spans[c]).tolist() for c in ("start", "end"))):
             if k not in raw:
                 raw = {k: texts[k].as_py().encode()}
             out[k].append({"start": start, "end": end, "skip": min(MARGIN, start), "bytes": raw[k][max(0, start - MARGIN):end + MARGIN]})
@@ -209,12 +222,13 @@ def _without(key: Column, text: Column, runs: MappedRows, pieces: MappedRows) ->
     def some(keys: pa.Array, texts: pa.Array) -> pa.Array:
         out = [(t, 0) for t in texts.to_pylist()]
         owner, own = runs.look_up(keys.to_numpy(zero_copy_only=False), ["start", "end", "piece"])
+        own = {c: np.asarray(values).tolist() for c, values in own.items()}
         cuts: dict[int, list[tuple[int, int]]] = {}
         raw: dict[int, bytes] = {}
         wanted = np.array(own["piece"], np.int64)
         for first in range(0, len(owner), 1000):
             which, earlier = pieces.look_up(wanted[first:first + 1000], ["skip", "bytes"])
-            for k, skip, piece in zip((which + first).tolist(), earlier["skip"], earlier["bytes"]):
+            for k, skip, piece in zip((which + first).tolist(), np.asarray(earlier["skip"]).tolist(), earlier["bytes"]):
                 row, start, end = int(owner[k]), own["start"][k], own["end"][k]
                 if row not in raw:
                     raw[row] = out[row][0].encode()
@@ -260,7 +274,8 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
                                  .alias("c")).select("id", "key", "c.*"), "line-chunks")
     first = (chunks.groupBy("hash").agg(F.min(F.struct("id", "key", "start")).alias("first"))
              .select("hash", F.col("first.key").alias("first_key"), F.col("first.start").alias("first_start")))
-    matches = chunks.join(first, "hash").filter("key <> first_key or start <> first_start")
+    matches = (chunks.withColumn("first", _first_places(F.col("hash"), MappedRows(first, "hash", "line-firsts")))
+               .select("key", "start", "end", "first.*").filter("key <> first_key or start <> first_start"))
     place = ["first_key", "first_start", "first_end"]
     runs = written(_runs(matches).withColumn("piece", F.xxhash64(*place)), "line-runs")
     wanted = MappedRows(runs.select(*place).distinct().toDF("key", "start", "end"), "key", "line-places")

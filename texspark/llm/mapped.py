@@ -163,7 +163,7 @@ class MappedRows:
         self.filled = frozenset(r.part for r in rows.withColumn("_part", F.shiftright(high * self.parts, 31))
                                 .groupBy("_part").applyInArrow(save, "part long").collect())
 
-    def look_up(self, keys: np.ndarray, columns: list[str]) -> tuple[np.ndarray, dict[str, list]]:
+    def look_up(self, keys: np.ndarray, columns: list[str]) -> tuple[np.ndarray, dict[str, list | np.ndarray]]:
         """Rows of the given keys: which key each belongs to, and the columns asked for."""
         part = ((keys.view(np.uint64) >> np.uint64(33)) * np.uint64(self.parts) >> np.uint64(31)).astype(np.int64)
         owner, found = [np.zeros(0, np.int64)], {c: [] for c in columns}
@@ -178,7 +178,8 @@ class MappedRows:
                 found[c].append((p, at))
         return np.concatenate(owner), {c: self._column(c, parts) for c, parts in found.items()}
 
-    def _column(self, name: str, parts: list[tuple[int, np.ndarray]]) -> list:
+    def _column(self, name: str, parts: list[tuple[int, np.ndarray]]) -> list | np.ndarray:
+        """Byte strings as a list, numbers as an array."""
         out: list = []
         for p, at in parts:
             data = load_array(f"{self.folder}/{p}-{name}.npy")
@@ -186,5 +187,5 @@ class MappedRows:
                 ends = load_array(f"{self.folder}/{p}-{name}-ends.npy")
                 out += [data[a:b].tobytes() for a, b in zip(ends[at].tolist(), ends[at + 1].tolist())]
             else:
-                out += data[at].tolist()
-        return out
+                out.append(data[at])
+        return np.concatenate(out) if out and isinstance(out[0], np.ndarray) else out
