@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from html.parser import HTMLParser
@@ -34,6 +35,13 @@ HOLDERS = frozenset("""article aside body details dialog div dl fieldset figure
 ul""".split())
 #: Tags whose text is never read. The head is not among them, as its end tag may be missing; only its title has text.
 SILENT = frozenset("audio canvas iframe math noscript object script style svg template textarea title video".split())
+#: Blocks that may carry a notice themselves, and the tags whose start ends them if their end tag is missing.
+LEAVES = {"li": frozenset(["li"]), "td": frozenset(["td", "th", "tr"]), "th": frozenset(["td", "th", "tr"]), "tr": frozenset(["tr"]),
+          "dt": frozenset(["dt", "dd"]), "dd": frozenset(["dt", "dd"])} | dict.fromkeys(["p", "h1", "h2", "h3", "h4", "h5", "h6", "pre"], BLOCK_TAGS)
+#: Tags inside a block that may hold a notice.
+INLINE = frozenset("em ins small span strong".split())
+SILENT_END = re.compile(f"</({'|'.join(sorted(SILENT))})\\b", re.I)
+OPEN_TAG = re.compile("<[a-zA-Z/!?]")
 CHROME_TAGS = frozenset("aside button dialog footer form label menu nav select".split())
 CHROME_ROLES = frozenset("alert banner complementary contentinfo dialog form menu menubar navigation search".split())
 #: Names of reader comments; a post may also carry them as a topic or say whether it can be commented on.
@@ -103,16 +111,24 @@ def furniture(blocks: list[Block], elements: list[tuple[int, int]]) -> list[bool
 
 
 class _Blocks(HTMLParser):
-    """Cuts a page into blocks. Unclosed and misplaced tags are tolerated: an end tag closes the nearest open one."""
+    """Cuts a page into blocks.
 
-    def __init__(self):
+    Unclosed and misplaced tags are tolerated: an end tag closes the nearest
+    open one, tags whose text is not read count only if their end tag follows,
+    and declarations of any kind are skipped.
+    """
+
+    def __init__(self, html: str):
         super().__init__(convert_charrefs=True)
+        self.silent_ends = Counter(tag.lower() for tag in SILENT_END.findall(html))
+        self.depth: Counter[str] = Counter()
+        self.muted: str | None = None  # an inline notice, and how many tags of its name are open in it
+        self.muted_depth = 0
         self.blocks: list[Block] = []
         self.open: list[tuple[str, int, bool]] = [("", 0, False)]
         self.elements: list[tuple[int, int]] = [(0, PLAIN)]  # number of the element around it, and its mark
         self.links = self.linked = 0
         self.silent: str | None = None
-        self.chrome_inline: list[str] = []
         self.text: list[str] = []
         self.heading = False
 
@@ -123,15 +139,36 @@ class _Blocks(HTMLParser):
             self.blocks.append(Block(text, self.linked, number, False, article, self.heading))
         self.text, self.linked = [], 0
 
+    def parse_marked_section(self, i: int, report: int = 1) -> int:
+        return self.parse_bogus_comment(i, 0)
+
+    def enter(self, tag: str, mark: int) -> None:
+        _, around, article = self.open[-1]
+        self.elements.append((around, mark))
+        self.open.append((tag, len(self.elements) - 1, article or tag in ("article", "main")))
+        self.depth[tag] += 1
+
+    def leave(self) -> str:
+        tag = self.open.pop()[0]
+        self.depth[tag] -= 1
+        return tag
+
     def handle_starttag(self, tag: str, attrs: list) -> None:
         if self.silent == "title" and tag == "body":
             self.silent = None
         if self.silent:
             return
         if tag in SILENT:
-            self.flush()
-            self.silent = tag
+            if self.silent_ends[tag] > 0 or tag == "title":
+                self.flush()
+                self.silent = tag
             return
+        if tag in BLOCK_TAGS:
+            self.muted = None
+        elif self.muted:
+            self.muted_depth += tag == self.muted
+        elif tag in INLINE and attrs and _mark(tag, dict(attrs), True) in (NOTICE, CHROME):
+            self.muted, self.muted_depth = tag, 1
         if tag in BLOCK_TAGS:
             self.flush()
             self.heading = tag in ("h1", "h2", "h3", "h4", "h5", "h6")
@@ -139,14 +176,21 @@ class _Blocks(HTMLParser):
             self.text.append(" ")
         elif tag == "a":
             self.links = 1
+        while tag in LEAVES.get(self.open[-1][0], ()):
+            self.leave()
         if tag in HOLDERS or tag in CHROME_TAGS:
-            _, around, article = self.open[-1]
             if tag not in BLOCK_TAGS:
                 self.flush()
-            self.elements.append((around, _mark(tag, dict(attrs), article)))
-            self.open.append((tag, len(self.elements) - 1, article or tag in ("article", "main")))
+            self.enter(tag, _mark(tag, dict(attrs), self.open[-1][2]))
+        elif tag in LEAVES and attrs and (mark := _mark(tag, dict(attrs), True)) in (NOTICE, CHROME):
+            self.enter(tag, mark)
 
     def handle_endtag(self, tag: str) -> None:
+        self.silent_ends[tag] -= 1
+        if tag == self.muted:
+            self.muted_depth -= 1
+            if not self.muted_depth:
+                self.muted = None
         if self.silent:
             if tag == self.silent or self.silent == "title" and tag == "head":
                 self.silent = None
@@ -156,12 +200,12 @@ class _Blocks(HTMLParser):
             self.heading = False
         elif tag == "a":
             self.links = 0
-        if any(t[0] == tag for t in self.open):
-            while self.open.pop()[0] != tag:
+        if self.depth[tag]:
+            while self.leave() != tag:
                 pass
 
     def handle_data(self, data: str) -> None:
-        if not self.silent:
+        if not self.silent and not self.muted:
             self.text.append(data)
             if self.links:
                 self.linked += len(data.strip())
@@ -169,8 +213,10 @@ class _Blocks(HTMLParser):
 
 def blocks_of(html: str) -> list[Block]:
     """The text blocks of a page in page order."""
-    parser = _Blocks()
-    parser.feed(html)
+    whole = html.rfind(">") + 1
+    unfinished = OPEN_TAG.search(html, whole)  # a tag that the page ends in has no text
+    parser = _Blocks(html)
+    parser.feed(html[:unfinished.start()] if unfinished else html)
     parser.close()
     parser.flush()
     chrome = furniture(parser.blocks, parser.elements)
