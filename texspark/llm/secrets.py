@@ -17,7 +17,7 @@ from texspark.session import read_table
 PATTERNS = {
     "assign": (r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 12, 2),
     "access": (r"AKIA[A-Z0-9]+", 18, 0),
-    "hex": (r"[0-9a-f]+", 16, 0),
+    "hex": (r"[0-9a-f]{16,}", 16, 0),
 }
 #: Strings that the models judge, and the kind they are listed under.
 CANDIDATE, MODEL_KIND = r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}", "random"
@@ -68,7 +68,7 @@ def labelled_strings(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     digest = F.sha2(F.col("_key").cast("string"), 256)
     made = drawn.select(F.explode(F.array(F.base64(F.unhex(digest)), digest, F.upper(digest))).alias("string"))
     names = texts.select(F.pmod("_key", F.lit(1_000_003)).cast("int").alias("n"), F.slice(F.regexp_extract_all(
-        F.substring("_text", 1, 2000), F.lit("[A-Za-z]{3,}"), F.lit(0)), 1, 5).alias("w"))
+        "_text", F.lit("[A-Za-z]{3,}"), F.lit(0)), 1, 5).alias("w"))
     word = lambda k: F.get("w", F.lit(k))
     day = lambda step, form: F.date_format(F.date_add(F.lit("1990-01-01").cast("date"), F.col("n") * step % 16000), form)
     number = F.lpad((F.col("n") % 100).cast("string"), 2, "0")
