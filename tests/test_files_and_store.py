@@ -256,3 +256,13 @@ def test_quarantine_on_listing_with_broken_files(spark, data_root):
     assert q, "the listing holds empty or truncated files"
     for p, r in q.items():
         assert r["reason"] == ("empty" if lengths[p] == 0 else "undecodable")
+
+
+def test_status_after_a_run_that_stopped_before_it(spark, sf001, tmp_path):
+    listing = spark.read.parquet(f"{sf001}/image_files.parquet")
+    stored = bronze.ingest_bronze(listing, ROOT, f"{tmp_path}/bronze").count()
+    for _ in range(2):
+        bronze.ingest_bronze(listing, ROOT, f"{tmp_path}/bronze", f"{tmp_path}/status")
+    status = spark.read.parquet(f"{tmp_path}/status").groupBy("path").agg(F.count_if(F.col("status") == "uploaded").alias("n"))
+    assert spark.read.parquet(f"{tmp_path}/bronze").count() == stored == status.filter("n = 1").count()
+    assert status.filter("n > 1").count() == 0

@@ -170,3 +170,18 @@ def test_hourly_latency_percentiles(spark):
     r = metrics.hourly_latency(log).first()
     assert r["lines"] == 6
     assert (r["p50_ms"], r["p95_ms"], r["p99_ms"]) == pytest.approx((30.0, 88.0, 97.6))
+
+
+def test_requests_may_be_parsed_already(spark):
+    # Payloads are made up for this test.
+    rows = [(1, "YWJj", None), (2, None, "eHl6"), (3, None, None), (4, "%%", "YWJj")]
+    structs = spark.createDataFrame(rows, "request_id long, image_base64 string, image_bytes string").select(
+        "request_id", F.struct("image_base64", "image_bytes").alias("body"))
+    found = {r.request_id: (r.payload and bytes(r.payload), r.error_kind) for r in scoring.parse_requests(structs).collect()}
+    assert found == {1: (b"abc", None), 2: (b"xyz", None), 3: (None, "no_key"), 4: (b"", None)}
+    maps = spark.createDataFrame([(1, {"image_bytes": "YWJj"}), (2, {"image_base64": None, "image_bytes": "YWJj"}), (3, {}), (4, None)],
+                                 "request_id long, body map<string, string>")
+    texts = maps.withColumn("body", F.to_json("body", {"ignoreNullFields": "false"}))
+    for df in (maps, texts, texts.withColumn("body", F.try_parse_json("body"))):
+        found = {r.request_id: (r.payload and bytes(r.payload), r.error_kind) for r in scoring.parse_requests(df).collect()}
+        assert found == {1: (b"abc", None), 2: (None, "null_payload"), 3: (None, "no_key"), 4: (None, "bad_json")}

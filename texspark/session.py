@@ -15,7 +15,7 @@ _PACKAGE_DIR = os.path.dirname(os.path.abspath(__file__))
 _SHIPPED_ATTR = "_texspark_shipped"
 
 
-def _as_uri(path: str) -> str:
+def as_uri(path: str) -> str:
     return path if ("://" in path or path.startswith("file:")) else "file://" + path
 
 
@@ -41,7 +41,7 @@ def ship_package(spark: SparkSession) -> None:
                 if name.endswith((".py", ".sql")):
                     full = os.path.join(folder, name)
                     zf.write(full, os.path.relpath(full, root))
-    uri = _as_uri(f"{checkpoint_root(spark)}/texspark-pkg/{code_fingerprint()}/texspark.zip")
+    uri = as_uri(f"{checkpoint_root(spark)}/texspark-pkg/{code_fingerprint()}/texspark.zip")
     fs, path = pafs.FileSystem.from_uri(uri)
     fs.create_dir(path.rsplit("/", 1)[0], recursive=True)
     with fs.open_output_stream(path) as out:

@@ -49,7 +49,9 @@ def ingest_bronze(files: DataFrame, root: str, bronze_path: str, status_path: st
 
     A per-file status (``uploaded`` for the file whose bytes were stored,
     ``skipped`` otherwise) is appended to ``status_path`` when given.  A
-    rerun over the same input appends nothing.
+    rerun over the same input appends nothing to bronze.  If a run stopped after
+    it had stored files and before it wrote their status, the next one over the
+    same files reports them as uploaded.
     """
     spark = files.sparkSession
     cand = bronze_candidates(files, root)
@@ -63,7 +65,9 @@ def ingest_bronze(files: DataFrame, root: str, bronze_path: str, status_path: st
     appended.write.mode("append").parquet(bronze_path)
     if status_path:
         cf = class_files(files, root).select("path", F.concat_ws("/", "label_dir", "name").alias("rel_path"))
-        up = appended.select(F.col("source_path").alias("path"), F.lit("uploaded").alias("_up"))
+        up = spark.read.parquet(bronze_path).select(F.col("source_path").alias("path"), F.lit("uploaded").alias("_up"))
+        if _path_exists(spark, status_path):
+            up = up.join(spark.read.parquet(status_path).filter("status = 'uploaded'"), "path", "left_anti")
         status = (cf.join(up, "path", "left")
                   .select("path", "rel_path", F.coalesce("_up", F.lit("skipped")).alias("status"),
                           F.current_timestamp().alias("status_ts")))
