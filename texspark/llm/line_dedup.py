@@ -51,7 +51,10 @@ def chunks_of(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nda
     breaks = np.concatenate([[0], np.cumsum(data == 10)])
     new_line = np.concatenate([[True], (breaks[np.minimum(ends[:-1] + gap, len(data))] > breaks[ends[:-1]]) | (text[1:] != text[:-1])])
     line = np.flatnonzero(new_line | _least_of_neighbours(words >> np.uint64(1), LINE_CHOICE))
-    after = _mixed(words + np.append(wordbytes.hashes(data, ends[:-1], gap), 0).astype(np.uint64) * wordbytes.PLACES[1])
+    space = (data[ends[:-1]].astype(np.uint64) + np.uint64(1)) * wordbytes.PLACES[0]  # as hashed, for the usual single byte
+    wide = np.flatnonzero(gap > 1)
+    space[wide] = wordbytes.hashes(data, ends[wide], gap[wide])
+    after = _mixed(words + np.append(space, np.uint64(0)) * wordbytes.PLACES[1])
     powers = np.concatenate([[np.uint64(1)], np.full(len(words), wordbytes.PLACES[2])]).cumprod(dtype=np.uint64)
     sums = np.concatenate([[np.uint64(0)], np.cumsum(after * powers[:-1], dtype=np.uint64)])
 
@@ -64,7 +67,9 @@ def chunks_of(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nda
     whole = text[line] == text[following - 1]
     ranks = np.where(whole, rolled(line, following) >> np.uint64(1), OUTSIDE)
     begins = line[whole & _least_of_neighbours(ranks, CHUNK_CHOICE)]
-    cuts = np.unique(np.concatenate([begins, np.searchsorted(text, np.arange(len(offsets)))]))  # texts end chunks, too
+    cut = np.zeros(len(words) + 1, bool)
+    cut[begins] = cut[np.searchsorted(text, np.arange(len(offsets)))] = True  # texts end chunks, too
+    cuts = np.flatnonzero(cut)
     last = np.searchsorted(cuts, begins + CHUNK_WORDS)
     begins, stops = begins[last < len(cuts)], cuts[last[last < len(cuts)]]
     inside = text[begins] == text[stops - 1]
