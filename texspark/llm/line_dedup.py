@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +25,8 @@ LINE_CHOICE, CHUNK_CHOICE = 5, 3
 CHUNK_WORDS = 22
 #: Bytes on either side of a repeated run of chunks that are compared as well, as passages rarely end with a chunk.
 MARGIN = 240
+#: Pieces of text that are saved together; most are a few hundred bytes long.
+PART_PIECES = 50_000
 #: Ranks after all others, for places where no chunk begins.
 OUTSIDE = np.uint64(1 << 63)
 SPAN = "array<struct<start: int, end: int, hash: long>>"
@@ -40,28 +43,26 @@ def chunks_of(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nda
     another one begins, ``CHUNK_WORDS`` words on or later.  Equal passages are thus cut
     alike, whatever stands around them, and a passage of 50 words holds a chunk.
     """
-    letters = SPACE[data]
-    starts, lengths = wordbytes.spans(letters, offsets)
+    starts, lengths = wordbytes.spans(SPACE[data], offsets)
     if len(starts) < CHUNK_WORDS:
         return (np.zeros(0, np.int64),) * 4
     ends = starts + lengths
     text = np.searchsorted(offsets, starts, "right") - 1
-    words = _mixed(wordbytes.exact_hashes(data, starts, lengths))
-    gap = np.maximum(1, starts[1:] - ends[:-1])  # texts may touch
+    # Hashes are sums over powers, so those of words and of the white space between them come from running sums.
+    along, back = powers(max(len(data), len(starts)) + 1), powers(max(len(data), len(starts)) + 1, inverse=True)
+    letters = np.concatenate([[np.uint64(0)], np.cumsum((data + np.uint64(1)) * along[:len(data)], dtype=np.uint64)])
+    words = _mixed((letters[ends] - letters[starts]) * back[starts])
+    spaces = (letters[starts[1:]] - letters[ends[:-1]]) * back[ends[:-1]]
     breaks = np.concatenate([[0], np.cumsum(data == 10)])
-    new_line = np.concatenate([[True], (breaks[np.minimum(ends[:-1] + gap, len(data))] > breaks[ends[:-1]]) | (text[1:] != text[:-1])])
+    new_line = np.concatenate([[True], (breaks[starts[1:]] > breaks[ends[:-1]]) | (text[1:] != text[:-1])])
     line = np.flatnonzero(new_line | _least_of_neighbours(words >> np.uint64(1), LINE_CHOICE))
-    space = (data[ends[:-1]].astype(np.uint64) + np.uint64(1)) * wordbytes.PLACES[0]  # as hashed, for the usual single byte
-    wide = np.flatnonzero(gap > 1)
-    space[wide] = wordbytes.hashes(data, ends[wide], gap[wide])
-    after = _mixed(words + np.append(space, np.uint64(0)) * wordbytes.PLACES[1])
-    powers = np.concatenate([[np.uint64(1)], np.full(len(words), wordbytes.PLACES[2])]).cumprod(dtype=np.uint64)
-    sums = np.concatenate([[np.uint64(0)], np.cumsum(after * powers[:-1], dtype=np.uint64)])
+    after = _mixed(words + np.append(spaces, np.uint64(0)) * wordbytes.PLACES[1])
+    sums = np.concatenate([[np.uint64(0)], np.cumsum(after * along[:len(words)], dtype=np.uint64)])
 
     def rolled(first: np.ndarray, end: np.ndarray) -> np.ndarray:
         """Hash of the words from ``first`` up to ``end``, with the white space between them, wherever they stand."""
-        own = sums[end - 1] - sums[first] + words[end - 1] * powers[end - 1]
-        return _mixed(own * _inverse_powers(len(words))[first])
+        own = sums[end - 1] - sums[first] + words[end - 1] * along[end - 1]
+        return _mixed(own * back[first])
 
     following = np.append(line[2:], [len(words)] * 2)[:len(line)]
     whole = text[line] == text[following - 1]
@@ -78,10 +79,17 @@ def chunks_of(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nda
     return owner, starts[begins] - offsets[owner], ends[stops - 1] - offsets[owner], rolled(begins, stops)
 
 
-def _inverse_powers(n: int) -> np.ndarray:
-    """Powers of the inverse of the rolling hash's base."""
-    inverse = np.uint64(pow(int(wordbytes.PLACES[2]), -1, 1 << 64))
-    return np.concatenate([[np.uint64(1)], np.full(n, inverse)]).cumprod(dtype=np.uint64)
+def powers(n: int, inverse: bool = False) -> np.ndarray:
+    """At least ``n`` powers of the hashes' base modulo 2 ** 64, or of its inverse."""
+    return _powers(1 << n.bit_length(), inverse)
+
+
+@lru_cache(4)
+def _powers(n: int, inverse: bool) -> np.ndarray:
+    base = int(wordbytes.PLACES[2])
+    factors = np.full(n, pow(base, -1, 1 << 64) if inverse else base, np.uint64)
+    factors[0] = 1
+    return factors.cumprod(dtype=np.uint64)
 
 
 def _least_of_neighbours(ranks: np.ndarray, choice: int) -> np.ndarray:
@@ -286,7 +294,7 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     wanted = MappedRows(runs.select(*place).distinct().toDF("key", "start", "end"), "key", "line-places")
     found = written(rows.select("key", F.explode(_pieces(F.col("key"), F.col("text"), wanted)).alias("p"))
                     .select(F.xxhash64("key", "p.start", "p.end").alias("piece"), "p.skip", "p.bytes"), "line-pieces")
-    pieces = MappedRows(found.dropDuplicates(["piece"]), "piece", "line-bytes")
+    pieces = MappedRows(found.dropDuplicates(["piece"]), "piece", "line-bytes", part_rows=PART_PIECES)
     done = rows.withColumn("new", _without(F.col("key"), F.col("text"), MappedRows(runs.select("key", "start", "end", "piece"), "key", "line-cuts"), pieces))
     return done.select(*[F.col("new.text" if c == text_col else n).alias(c) for c, n in names.items()],
                        F.col("new.removed_bytes").alias("removed_bytes"))

@@ -140,11 +140,8 @@ class MappedRows:
     Keys must be spread evenly, as hashes are; each key's rows fit into a task.
     """
 
-    #: Rows of a part.
-    PART_ROWS = 1_000_000
-
-    def __init__(self, rows: DataFrame, key: str, purpose: str):
-        self.key, self.folder, self.parts = key, shared_folder(rows.sparkSession, purpose), 1 + rows.count() // self.PART_ROWS
+    def __init__(self, rows: DataFrame, key: str, purpose: str, part_rows: int = 1_000_000):
+        self.key, self.folder, self.parts = key, shared_folder(rows.sparkSession, purpose), 1 + rows.count() // part_rows
         folder = self.folder
 
         def save(part: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
