@@ -25,6 +25,8 @@ LINE_CHOICE, CHUNK_CHOICE = 5, 3
 CHUNK_WORDS = 22
 #: Bytes on either side of a repeated run of chunks that are compared as well, as passages rarely end with a chunk.
 MARGIN = 240
+#: Bytes of text that are hashed at once; each takes some 50 bytes of memory meanwhile.
+HASHED_BYTES = 500_000
 #: Pieces of text that are saved together; most are a few hundred bytes long.
 PART_PIECES = 50_000
 #: Ranks after all others, for places where no chunk begins.
@@ -81,10 +83,10 @@ def chunks_of(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nda
 
 def powers(n: int, inverse: bool = False) -> np.ndarray:
     """At least ``n`` powers of the hashes' base modulo 2 ** 64, or of its inverse."""
-    return _powers(1 << n.bit_length(), inverse)
+    return _powers(1 << max(n.bit_length(), HASHED_BYTES.bit_length()), inverse)
 
 
-@lru_cache(4)
+@lru_cache(2)
 def _powers(n: int, inverse: bool) -> np.ndarray:
     base = int(wordbytes.PLACES[2])
     factors = np.full(n, pow(base, -1, 1 << 64) if inverse else base, np.uint64)
@@ -123,7 +125,7 @@ def _repeated_chunks(texts: DataFrame) -> tuple[str, int, frozenset[int]]:
         save_array(f"{folder}/{part}.npy", keys[counts > 1])
         return {"part": part, "size": int((counts > 1).sum())}
 
-    return folder, parts, frozenset(r.part for r in count_keys(texts, keys_of, save, "part long, size long") if r.size)
+    return folder, parts, frozenset(r.part for r in count_keys(texts, keys_of, save, "part long, size long", slice_bytes=HASHED_BYTES) if r.size)
 
 
 def _repeated_spans(text: Column, repeated: tuple[str, int, frozenset[int]]) -> Column:
@@ -134,7 +136,7 @@ def _repeated_spans(text: Column, repeated: tuple[str, int, frozenset[int]]) ->
     def cut(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
             out = [pa.array([], pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32()), ("hash", pa.int64())])))]
-            for data, offsets in text_slices(texts):
+            for data, offsets in text_slices(texts, HASHED_BYTES):
                 owner, start, end, chunk = chunks_of(data, offsets)
                 part, found = part_of(chunk.view(np.uint64), parts), np.zeros(len(chunk), bool)
                 for p in filled.intersection(np.unique(part).tolist()):

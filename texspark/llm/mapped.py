@@ -13,7 +13,7 @@ import pyarrow.fs as pafs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from texspark.llm.common import text_slices
+from texspark.llm.common import SLICE_BYTES, text_slices
 from texspark.session import scratch_dir
 
 #: Keys that a task gathers before it counts them and sends them on.
@@ -75,7 +75,8 @@ def merged(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray
 
 
 def count_keys(texts: DataFrame, keys_of: Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]],
-               save: Callable[[int, np.ndarray, np.ndarray], dict], schema: str, text_col: str = "text") -> list:
+               save: Callable[[int, np.ndarray, np.ndarray], dict], schema: str, text_col: str = "text",
+               slice_bytes: int = SLICE_BYTES) -> list:
     """Count keys over all texts and save them part by part; returns one row of ``schema`` for each part.
 
     ``keys_of`` gives part and key of everything to count in a slice of texts.
@@ -102,7 +103,7 @@ def count_keys(texts: DataFrame, keys_of: Callable[[np.ndarray, np.ndarray], tup
 
         size = 0
         for batch in batches:
-            for data, offsets in text_slices(batch.column(0)):
+            for data, offsets in text_slices(batch.column(0), slice_bytes):
                 held.append(keys_of(data, offsets))
                 size += len(held[-1][1])
                 if size > GATHERED:
