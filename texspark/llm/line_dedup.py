@@ -147,6 +147,7 @@ def _repeated_spans(text: Column, repeated: tuple[str, int, frozenset[int]]) ->
                                                     pa.array(chunk[found].view(np.int64))], ["start", "end", "hash"])
                 out.append(pa.ListArray.from_arrays(np.searchsorted(owner[found], np.arange(len(offsets))).astype(np.int32), spans))
             yield pa.concat_arrays(out)
+            pa.default_memory_pool().release_unused()
 
     return cut(text)
 
@@ -232,6 +233,7 @@ def _without(key: Column, text: Column, runs: MappedRows, pieces: MappedRows) ->
 
     @F.arrow_udf(WITHOUT)
     def cut(keys: pa.Array, texts: pa.Array) -> pa.Array:
+        pa.default_memory_pool().release_unused()  # of the batch before
         return pa.concat_arrays([some(keys.slice(k, 500), texts.slice(k, 500)) for k in range(0, max(1, len(keys)), 500)])
 
     def some(keys: pa.Array, texts: pa.Array) -> pa.Array:
