@@ -7,7 +7,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from texspark.session import scratch_dir
@@ -15,6 +15,7 @@ from texspark.session import scratch_dir
 WHITE_SPACE = re.compile(rb"[ \t-\r]")
 #: Bytes of text that an Arrow task works on at once.
 SLICE_BYTES = 2_000_000
+BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def written(df: DataFrame, purpose: str) -> DataFrame:
@@ -28,6 +29,15 @@ def written(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def limit_batches(spark: SparkSession, size: int = 8_000_000) -> None:
+    """Send rows to Python in batches of about ``size`` bytes from now on, unless the session has a limit of its own.
+
+    Spark and the Python worker each hold a batch more than once, in every task.
+    """
+    if not spark.conf.get(BATCH_LIMIT, None):
+        spark.conf.set(BATCH_LIMIT, size)
+
+
 def numbered_columns(columns: list[str]) -> dict[str, str]:
     """Plain names for a table's columns, so that helper columns never clash with them."""
     return {c: f"c{k}" for k, c in enumerate(columns)}

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from texspark.llm import wordbytes
-from texspark.llm.common import numbered_columns, row_key, text_slices, written
+from texspark.llm.common import limit_batches, numbered_columns, row_key, text_slices, written
 from texspark.llm.mapped import MappedRows, count_keys, load_array, parts_for, save_array, shared_folder
 from texspark.llm.quality import SPACE
 from texspark.llm.vocabulary import part_of
@@ -25,7 +25,7 @@ LINE_CHOICE, CHUNK_CHOICE = 5, 3
 CHUNK_WORDS = 22
 #: Bytes on either side of a repeated run of chunks that are compared as well, as passages rarely end with a chunk.
 MARGIN = 240
-#: Bytes of text that are hashed at once; each takes some 50 bytes of memory meanwhile.
+#: Bytes of text that are hashed at once; each takes some 20 bytes of memory meanwhile.
 HASHED_BYTES = 500_000
 #: Pieces of text that are saved together; most are a few hundred bytes long.
 PART_PIECES = 50_000
@@ -52,11 +52,16 @@ def chunks_of(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nda
     text = np.searchsorted(offsets, starts, "right") - 1
     # Hashes are sums over powers, so those of words and of the white space between them come from running sums.
     along, back = powers(max(len(data), len(starts)) + 1), powers(max(len(data), len(starts)) + 1, inverse=True)
-    letters = np.concatenate([[np.uint64(0)], np.cumsum((data + np.uint64(1)) * along[:len(data)], dtype=np.uint64)])
+    letters = np.zeros(len(data) + 1, np.uint64)
+    letters[1:] = data
+    letters[1:] += np.uint64(1)
+    letters[1:] *= along[:len(data)]
+    np.cumsum(letters, out=letters)
     words = _mixed((letters[ends] - letters[starts]) * back[starts])
     spaces = (letters[starts[1:]] - letters[ends[:-1]]) * back[ends[:-1]]
-    breaks = np.concatenate([[0], np.cumsum(data == 10)])
-    new_line = np.concatenate([[True], (breaks[starts[1:]] > breaks[ends[:-1]]) | (text[1:] != text[:-1])])
+    breaks = np.flatnonzero(data == 10)
+    broken = np.searchsorted(breaks, starts[1:]) > np.searchsorted(breaks, ends[:-1])
+    new_line = np.concatenate([[True], broken | (text[1:] != text[:-1])])
     line = np.flatnonzero(new_line | _least_of_neighbours(words >> np.uint64(1), LINE_CHOICE))
     after = _mixed(words + np.append(spaces, np.uint64(0)) * wordbytes.PLACES[1])
     sums = np.concatenate([[np.uint64(0)], np.cumsum(after * along[:len(words)], dtype=np.uint64)])
@@ -284,6 +289,7 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     empty; repeated rows, which share all values, share the result as well.
     """
     ship_package(docs.sparkSession)
+    limit_batches(docs.sparkSession)
     names = numbered_columns([c for c in docs.columns if c != "removed_bytes"])
     rows = docs.select(*[F.col(f"`{c}`").alias(n) for c, n in names.items()]).withColumn(
         "text", F.coalesce(names[text_col], F.lit(""))).withColumn("key", row_key(F.col(names[id_col]), F.col("text")))
