@@ -119,6 +119,17 @@ def test_bronze_second_run_adds_nothing(spark, listing):
     assert status.count() == 2 * 7
 
 
+def test_bronze_chooses_files_without_their_bytes(spark, listing, tmp_path):
+    plan = bronze.bronze_candidates(listing, ROOT)._jdf.queryExecution().optimizedPlan().toString()
+    assert "content" not in plan.split("Project")[1]
+    listing.union(listing).write.parquet(f"{tmp_path}/twice")
+    stored = bronze.ingest_bronze(spark.read.parquet(f"{tmp_path}/twice"), ROOT, f"{tmp_path}/bronze")
+    assert {r["rel_path"]: r["candidates"] for r in stored.collect()} == {
+        r["rel_path"]: 2 * r["candidates"] for r in bronze.bronze_candidates(listing, ROOT).collect()}
+    bytes_of = {r["path"]: r["content"] for r in listing.collect()}
+    assert all(r["content"] == bytes_of[r["source_path"]] for r in spark.read.parquet(f"{tmp_path}/bronze").collect())
+
+
 def test_backfill_rerun_adds_nothing(spark, sf001):
     snaps = spark.read.parquet(os.path.join(sf001, "store_snapshots.parquet"))
     runs = spark.read.parquet(os.path.join(sf001, "backfill_runs.parquet"))

@@ -33,6 +33,23 @@ def test_split_exact_and_independent_of_partitioning(spark):
     assert sorted(map(tuple, a.select(key).collect())) == sorted(map(tuple, b.select(key).collect()))
 
 
+def test_split_divides_repeated_rows_on_the_cut(spark, monkeypatch):
+    monkeypatch.setattr(split, "COPIES", 7)
+    rows = [("same", 0, float("nan"), "x")] * 60 + [(None, 1, None, "y")] * 30 + [(f"id{k}", 1, 1.0, "z") for k in range(20)]
+    df = spark.createDataFrame(rows, "image_id string, label bigint, f double, k string")
+    train, test = (part.select("image_id", "label", F.col("f").cast("string"), "k").collect() for part in
+                   (split.stratified_split(df.repartition(5)).where(f"side = '{side}'") for side in ("train", "test")))
+    assert sorted(map(str, map(tuple, train + test))) == sorted(str((i, c, f and "NaN" if f != 1.0 else "1.0", k)) for i, c, f, k in rows)
+    quotas = split.train_quotas({0: 60, 1: 50})
+    assert {c: sum(r["label"] == c for r in train) for c in quotas} == quotas
+
+
+def test_split_moves_and_sorts_no_features(spark):
+    df = spark.range(1000).selectExpr("cast(id as string) image_id", "id % 2 label", "rand(1) f")
+    plan = split.stratified_split(df)._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan and "Sort" not in plan
+
+
 def test_folds_balanced(spark):
     df = spark.createDataFrame([(f"x{i}", i % 2, float(i)) for i in range(50)], "image_id string, label bigint, f double")
     folded = split.assign_folds(df)

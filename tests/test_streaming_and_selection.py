@@ -3,6 +3,7 @@
 import os
 import tempfile
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -55,6 +56,17 @@ def test_ga_is_seeded_and_never_worsens(spark):
     assert kept == ["signal", "noise"]
 
 
+def test_variances_of_odd_columns(spark):
+    rows = [(1e9 + k % 3, 0.1, None, float("nan") if k % 2 else float(k), None if k else 5.0) for k in range(101)]
+    df = spark.createDataFrame(rows, "far double, same double, none double, gaps double, `one.value` double").repartition(7)
+    found = {r["feature"]: r for r in selection.variance_table(df, df.columns).collect()}
+    assert [found[c]["position"] for c in df.columns] == [1, 2, 3, 4, 5]
+    assert found["far"]["variance"] == pytest.approx(np.var([k % 3 for k in range(101)]), rel=1e-7)
+    assert found["gaps"]["variance"] == pytest.approx(np.var(range(0, 101, 2)))
+    assert (found["same"]["variance"], found["none"]["variance"], found["one.value"]["variance"]) == (0, None, 0)
+    assert {c for c in df.columns if found[c]["kept"]} == {"far", "gaps"}
+
+
 def test_bronze_stream_restart_stores_each_path_once(spark, sf001):
     from texspark.plans.image_jobs import COLLECTIONS_ROOT
     from texspark.sources import bronze

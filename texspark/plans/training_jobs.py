@@ -26,17 +26,8 @@ def silver(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "texture_features")
 
 
-def write_split(table: DataFrame, out_dir: str, label: str = "label", seed: int = 42) -> tuple[DataFrame, DataFrame]:
-    """Write the exact stratified train and test parts (all input columns) and read them back."""
-    spark = table.sparkSession
-    parts = split.stratified_split(table, label, seed)
-    parts.where("side = 'train'").drop("side").write.mode("overwrite").parquet(f"{out_dir}/train")
-    parts.where("side = 'test'").drop("side").write.mode("overwrite").parquet(f"{out_dir}/test")
-    return spark.read.parquet(f"{out_dir}/train"), spark.read.parquet(f"{out_dir}/test")
-
-
 def _split_of(spark, tables_dir):
-    return write_split(silver(spark, tables_dir), scratch_dir(spark, "gold-data"))
+    return split.written_split(silver(spark, tables_dir), scratch_dir(spark, "gold-data"))
 
 
 # ------------------------------------------------------------ columns and split
@@ -58,11 +49,9 @@ def assemble_features(spark, tables_dir, names: list[str] | None = None):
 
 
 def split_train_test(spark, tables_dir):
-    parts = split.stratified_split(silver(spark, tables_dir))
     out = scratch_dir(spark, "gold-data")
-    parts.where("side = 'train'").drop("side").write.mode("overwrite").parquet(f"{out}/train")
-    parts.where("side = 'test'").drop("side").write.mode("overwrite").parquet(f"{out}/test")
-    return split.split_counts(parts)
+    split.written_split(silver(spark, tables_dir), out)
+    return split.split_counts(spark.read.parquet(out))
 
 
 def cv_fold_assignment(spark, tables_dir):
@@ -72,10 +61,11 @@ def cv_fold_assignment(spark, tables_dir):
 
 def variance_threshold(spark, tables_dir):
     table = silver(spark, tables_dir)
-    table_vars = selection.variance_table(table, split.feature_columns(table))
-    if table_vars.where("kept").isEmpty():
+    found = selection.variance_table(table, split.feature_columns(table)).select("feature", "position", "variance", "kept")
+    rows = found.collect()  # one for each column of the table
+    if not any(r["kept"] for r in rows):
         raise ValueError("no feature has positive variance")
-    return table_vars.select("feature", "position", "variance", "kept")
+    return spark.createDataFrame(rows, found.schema)
 
 
 def feature_correlations(spark, tables_dir):
@@ -220,7 +210,7 @@ def _final_row(spark, doc: dict) -> DataFrame:
 def gold_run(table: DataFrame, out_dir: str, cfg: selection.GAConfig | None = None) -> dict:
     """Split, select and train end to end; every step reads the previous step's written output."""
     spark = table.sparkSession
-    train, test = write_split(table, f"{out_dir}/data")
+    train, test = split.written_split(table, f"{out_dir}/data")
     selected = selection.select_features(train, cfg=cfg)
     write_selection(spark, selected, f"{out_dir}/metrics")
     ga_features = artifacts.read_json_doc(spark, f"{out_dir}/metrics/selection")["selected_features"]

@@ -31,17 +31,24 @@ def stored_paths(spark: SparkSession, bronze_path: str) -> DataFrame | None:
 
 
 def bronze_candidates(files: DataFrame, root: str) -> DataFrame:
-    """One candidate row per distinct rel_path: label_dir, the bytes of its smallest source path, and count.
+    """One row per distinct rel_path, chosen by names alone: label_dir, smallest source path, how often it is listed, and count."""
+    names = class_files(files, root).select("label_dir", F.concat_ws("/", "label_dir", "name").alias("rel_path"), "path")
+    listed = names.groupBy("rel_path", "label_dir", "path").agg(F.count(F.lit(1)).alias("listed"))
+    return (listed.groupBy("rel_path", "label_dir").agg(F.min(F.struct("path", "listed")).alias("file"), F.sum("listed").alias("candidates"))
+            .select("rel_path", "label_dir", F.col("file.path").alias("source_path"), "file.listed", "candidates"))
 
-    ``min_by`` aggregates partially before the shuffle, so a destination
-    shared by many files sends one candidate per task, not every copy.
+
+def with_content(chosen: DataFrame, files: DataFrame) -> DataFrame:
+    """The chosen files with their bytes.
+
+    ``chosen`` is a stored table, so Spark knows its size: it is broadcast if small enough, and no bytes are shuffled then.
+    Only files that the listing holds more than once need to be reduced to one row.
     """
-    cf = class_files(files, root).withColumn("rel_path", F.concat_ws("/", "label_dir", "name"))
-    return (cf.groupBy("rel_path")
-            .agg(F.first("label_dir").alias("label_dir"),
-                 F.min("path").alias("source_path"),
-                 F.min_by("content", "path").alias("content"),
-                 F.count(F.lit(1)).alias("candidates")))
+    rows = files.select(F.col("path").alias("source_path"), "content").join(chosen, "source_path")
+    if chosen.where("listed > 1").isEmpty():
+        return rows
+    repeated = rows.where("listed > 1")
+    return rows.where("listed = 1").unionByName(repeated.dropDuplicates(["rel_path"]))
 
 
 def ingest_bronze(files: DataFrame, root: str, bronze_path: str, status_path: str | None = None) -> DataFrame:
@@ -57,7 +64,9 @@ def ingest_bronze(files: DataFrame, root: str, bronze_path: str, status_path: st
     cand = bronze_candidates(files, root)
     stored = stored_paths(spark, bronze_path)
     new = cand if stored is None else cand.join(stored, "rel_path", "left_anti")
-    new = new.withColumn("ingested_ts", F.current_timestamp()).select(*BRONZE_COLUMNS)
+    chosen_dir = scratch_dir(spark, "bronze-chosen")
+    new.write.parquet(chosen_dir)
+    new = with_content(spark.read.parquet(chosen_dir), files).withColumn("ingested_ts", F.current_timestamp()).select(*BRONZE_COLUMNS)
     # Materialise the new rows once: the same set feeds bronze and the status.
     staged_dir = scratch_dir(spark, "bronze-batch")
     new.write.mode("overwrite").parquet(staged_dir)
