@@ -33,8 +33,7 @@ def _counts_row(row):
     levels = pixels.levels_minmax(frame_pixels(row))
     for angle in pixels.GLCM_ANGLES:
         i, j, n = pixels.glcm_counts(levels, angle)
-        for a, b, c in zip(i.tolist(), j.tolist(), n.tolist()):
-            yield {"origin": row["origin"], "angle": angle, "level_i": a, "level_j": b, "pairs": c}, 1
+        yield {"origin": row["origin"], "angle": angle, "level_i": i, "level_j": j, "pairs": n}, 3 * len(n)
 
 
 def _properties_row(row):
@@ -63,9 +62,13 @@ def _angle_summary_row(row):
 
 
 def glcm_counts(frames: DataFrame) -> DataFrame:
-    """Symmetric level-pair counts at distance 1 for the four angles, non-zero cells only."""
-    return map_frames(frames, _counts_row,
-                      "origin string, angle int, level_i int, level_j int, pairs bigint")
+    """Symmetric level-pair counts at distance 1 for the four angles, non-zero cells only.
+
+    Tasks hand over a matrix as three arrays; Spark turns them into one row a cell.
+    """
+    matrices = map_frames(frames, _counts_row,
+                          "origin string, angle int, level_i array<int>, level_j array<int>, pairs array<bigint>")
+    return matrices.select("origin", "angle", F.inline(F.arrays_zip("level_i", "level_j", "pairs")))
 
 
 def glcm_properties(frames: DataFrame) -> DataFrame:

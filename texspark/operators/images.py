@@ -44,7 +44,7 @@ def _spark_to_arrow(ddl_fields: list[tuple[str, pa.DataType]]) -> pa.Schema:
 
 _ARROW_TYPES = {
     "string": pa.string(), "int": pa.int32(), "bigint": pa.int64(), "double": pa.float64(),
-    "array<double>": pa.list_(pa.float64()), "array<int>": pa.list_(pa.int32()),
+    "array<double>": pa.list_(pa.float64()), "array<int>": pa.list_(pa.int32()), "array<bigint>": pa.list_(pa.int64()),
     "boolean": pa.bool_(), "binary": pa.binary(), "timestamp": pa.timestamp("us", tz="UTC"),
 }
 
