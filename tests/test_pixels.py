@@ -214,3 +214,12 @@ def test_hessian_matches_definition():
         for c in range(w):
             want = (hrr[r][c] + hcc[r][c]) / 2 + math.sqrt(((hrr[r][c] - hcc[r][c]) / 2) ** 2 + hrc[r][c] ** 2)
             assert out[r, c] == pytest.approx(want, abs=1e-13)
+
+
+@pytest.mark.parametrize("shape", [(1, 1), (1, 9), (2, 2), (17, 23), (140, 130)])
+def test_planes_taken_together_have_the_properties_of_each(shape):
+    rng = np.random.default_rng(3)
+    planes = [rng.integers(0, high, shape) for high in (256, 4, 1)] + [np.full(shape, 255)]
+    for found, levels in zip(pixels.glcm_of_planes(planes), planes, strict=True):
+        for angle, want in pixels.glcm_all_angles(levels).items():
+            assert found[angle] == pytest.approx(want, rel=1e-12)
