@@ -277,3 +277,18 @@ def test_status_after_a_run_that_stopped_before_it(spark, sf001, tmp_path):
     status = spark.read.parquet(f"{tmp_path}/status").groupBy("path").agg(F.count_if(F.col("status") == "uploaded").alias("n"))
     assert spark.read.parquet(f"{tmp_path}/bronze").count() == stored == status.filter("n = 1").count()
     assert status.filter("n > 1").count() == 0
+
+
+def test_many_staged_images_are_read_by_few_tasks(spark, tmp_path):
+    from pyspark.sql.types import StringType
+
+    from texspark.sources import decode
+
+    most = 8 * spark.sparkContext.defaultParallelism
+    for k in range(most + 10):
+        (tmp_path / f"{k:04x}.k").write_bytes(b"BM")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1")  # each file would be a task of its own
+    try:
+        assert decode.read_staged(spark, str(tmp_path), "path", StringType()).rdd.getNumPartitions() <= most
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
