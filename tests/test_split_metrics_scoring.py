@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from texspark.functions.labels import normalize_label
+from texspark.functions.payloads import base64_bytes
 from texspark.operators import metrics, scoring, split
 
 
@@ -130,6 +131,20 @@ def test_parse_requests_cases(spark):
     assert all(got[k]["payload"] is None for k in (3, 4, 5, 8, 9))
 
 
+def test_bodies_are_parsed_once_and_searched_by_no_pattern(spark):
+    df = spark.createDataFrame([(1, "{}")], "request_id long, body string")
+    plan = scoring.parse_requests(df)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("parseJson") == 1
+    assert "regexp_replace" not in plan and "RLIKE" not in plan
+
+
+def test_base64_drops_other_characters_and_checks_padding():
+    # Texts are made up for this test.
+    good = {b"": b"", b"YWJj": b"abc", b"Y W\r\nJj\xc3\xa9": b"abc", b"YWI=": b"ab", b"YQ==": b"a", b"Y-Q=_=": b"a", b"%%": b""}
+    assert {text: base64_bytes(text) for text in good} == good
+    assert [base64_bytes(text) for text in (b"YWJ", b"YQ=", b"Y===", b"====", b"YQ==YWJj", b"=YWJ", b"YWJj=")] == [None] * 7
+
+
 def test_approx_percentiles_within_rank_error(spark, sf001):
     import math
     import os
