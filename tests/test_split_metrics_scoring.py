@@ -138,6 +138,20 @@ def test_bodies_are_parsed_once_and_searched_by_no_pattern(spark):
     assert "regexp_replace" not in plan and "RLIKE" not in plan
 
 
+def test_scoring_parses_bodies_once_to_decode_payloads(spark, monkeypatch):
+    plans = []
+
+    def stop(payloads, *_columns):
+        plans.append(payloads._jdf.queryExecution().optimizedPlan().toString())
+        raise InterruptedError
+
+    monkeypatch.setattr(scoring, "decoded_payloads", stop)
+    df = spark.createDataFrame([(1, "{}")], "request_id long, body string")
+    with pytest.raises(InterruptedError):
+        scoring.score_requests(df, None, {})
+    assert [plan.count("parseJson") for plan in plans] == [1]
+
+
 def test_base64_drops_other_characters_and_checks_padding():
     # Texts are made up for this test.
     good = {b"": b"", b"YWJj": b"abc", b"Y W\r\nJj\xc3\xa9": b"abc", b"YWI=": b"ab", b"YQ==": b"a", b"Y-Q=_=": b"a", b"%%": b""}
